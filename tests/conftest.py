@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -50,42 +49,43 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
+class Result:
+    """Rows and column names of a DuckDB statement, as plain Python values."""
+
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = columns
+        self.rows = rows
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+
+def duck(tables_dir: str, sql: str) -> Result:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return Result(columns, cur.fetchall())
 
 
 def _norm(v):
-    if v is None:
-        return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return v.item()
+        return "NaN" if math.isnan(v) else round(v, 9)
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+def rows_of(rows) -> list[tuple]:
     return sorted(
-        (tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)),
+        (tuple(_norm(v) for v in row) for row in rows),
         key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r),
     )
 
 
-def assert_same(spark_df, expected: pd.DataFrame, columns: list[str] | None = None) -> None:
-    got = spark_df.toPandas()
-    cols = columns or list(expected.columns)
-    assert list(got.columns) == cols, (list(got.columns), cols)
+def assert_same(spark_df, expected: Result) -> None:
+    assert spark_df.columns == expected.columns, (spark_df.columns, expected.columns)
+    got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
-    assert rows_of(got[cols]) == rows_of(expected[cols])
+    assert rows_of(got) == rows_of(expected.rows)

@@ -68,7 +68,9 @@ def test_key_order_is_bytewise(spark):
 
 def test_approx_distinct_within_five_percent(spark, sf001):
     got = {r.source: r.approx_words for r in corpus.approx_distinct_words(spark, sf001).collect()}
-    exact = duck(sf001, corpus.WORD_COUNT_BY_SOURCE_SQL).groupby("source").size().to_dict()
+    exact = dict(duck(sf001, corpus.WORD_COUNT_BY_SOURCE_SQL.replace(
+        "SELECT f.source, tok.word, COUNT(*) AS cnt", "SELECT f.source, COUNT(DISTINCT tok.word) AS n"
+    ).replace("GROUP BY f.source, tok.word", "GROUP BY f.source")).rows)
     assert set(got) == set(exact)
     for s, n in exact.items():
         assert abs(got[s] - n) <= 0.05 * n
