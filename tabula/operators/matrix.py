@@ -48,7 +48,8 @@ def rejected_matrices(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def _cells_of(lines: DataFrame, line_col: str, value_type: str) -> DataFrame:
+def line_cells(lines: DataFrame, line_col: str = "line", value_type: str = "bigint") -> DataFrame:
+    """Cells of the given lines, which must be well formed; ``value_type`` ``string`` keeps text."""
     exploded = lines.select(
         "matrix_id",
         row_label(line_col).alias("row_id"),
@@ -71,13 +72,13 @@ def read_matrix(lines: DataFrame, line_col: str = "line", value_type: str = "big
     """
     bad = rejected_matrices(lines, line_col)
     good_lines = lines.join(bad, "matrix_id", "left_anti")
-    return _cells_of(good_lines, line_col, value_type)
+    return line_cells(good_lines, line_col, value_type)
 
 
 def parse_cells(lines: DataFrame, line_col: str = "line", value_type: str = "bigint") -> DataFrame:
     """Cells of well-formed lines, ignoring whether their matrix is accepted."""
     ok = lines.filter(malformed_reason(line_col).isNull())
-    return _cells_of(ok, line_col, value_type)
+    return line_cells(ok, line_col, value_type)
 
 
 def profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -168,13 +169,13 @@ def dense_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
 
 
 def _single(cells: DataFrame) -> DataFrame:
-    return cells.select(F.lit(0).alias("_operands"), "row_id", "col_id", "value")
+    return cells.select(F.lit(0).alias("request_operands"), "row_id", "col_id", "value")
 
 
 def multiply_transposed(a: DataFrame, r: DataFrame, dense: bool = True) -> DataFrame:
     """A·Rᵀ of two cell tables ``(row_id, col_id, value)``: dot products of rows of A and rows of R."""
     product = dense_product if dense else sparse_product
-    return product(_single(a), _single(r), ["_operands"]).drop("_operands")
+    return product(_single(a), _single(r), ["request_operands"]).drop("request_operands")
 
 
 def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
@@ -182,7 +183,7 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     return multiply_transposed(a, transpose(b.select("row_id", "col_id", "value")), dense)
 
 
-def _operands(requests: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def request_operands(requests: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Left cells and right cells (laid out one row per result column) for each distinct pair."""
     pairs = requests.select(*PAIR).distinct()
     left = pairs.join(cells, pairs["left_matrix"] == cells["matrix_id"], "inner").select(
@@ -205,7 +206,7 @@ def answer_requests(requests: DataFrame, cells: DataFrame, dense: bool = True) -
     ``right_transposed`` true multiplies A·Rᵀ, false A·B. A request whose operand has no cells
     gives no rows; repeated requests each get the rows of one shared multiplication.
     """
-    left, right = _operands(requests, cells)
+    left, right = request_operands(requests, cells)
     product = (dense_product if dense else sparse_product)(left, right, PAIR)
     return requests.select("request_id", *PAIR).join(product, PAIR, "inner").select(
         "request_id", "row_id", "col_id", "value"

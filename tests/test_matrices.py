@@ -98,7 +98,7 @@ def test_parse_ignores_extra_fields(spark):
 
 def test_string_values(spark):
     df = spark.createDataFrame([(1, "m", "1\t1_x")], "line_id long, matrix_id string, line string")
-    got = M._cells_of(df, "line", "string").select("value").first().value
+    got = M.line_cells(df, "line", "string").select("value").first().value
     assert got == "x"
 
 
