@@ -1,0 +1,18 @@
+"""Keeping every core busy on small inputs without changing plans for large ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer partitions than there are cores.
+
+    A table stored as one Parquet row group is read by a single task however many splits it
+    gets, which leaves CPU-heavy steps such as tokenizing on one core. Large inputs already have
+    at least as many partitions as cores and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

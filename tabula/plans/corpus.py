@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tabula.operators import text as T
 from tabula.operators.order import sort_by_key as _sort_by_key
+from tabula.operators.partitioning import spread
 from tabula.plans.tables import table
 from tabula.session import fresh_dir
 from tabula.sources import sequence as seq
 
 
 def _lines(spark: SparkSession, d: str) -> DataFrame:
-    return table(spark, d, "text_lines")
+    return spread(table(spark, d, "text_lines"))
 
 
 def _files(spark: SparkSession, d: str) -> DataFrame:
