@@ -27,6 +27,9 @@ from tabula.functions.matrix_text import (
 
 PAIR = ["left_matrix", "right_matrix", "right_transposed"]
 CELL = ["matrix_id", "row_id", "col_id", "value"]
+# Parts each product grid is split into, by a hash of the row label, so that one large pair of
+# operands is laid out by many tasks; the result-column labels are copied to every part.
+GRID_PARTS = 16
 
 
 def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -115,7 +118,7 @@ def transpose(cells: DataFrame) -> DataFrame:
     )
 
 
-def to_rows(cells: DataFrame, keys: list[str] | None = None, label: str = "col_id") -> DataFrame:
+def matrix_to_rows(cells: DataFrame, keys: list[str] | None = None, label: str = "col_id") -> DataFrame:
     """Row form: per ``(keys, row_id)``, ``cells`` = ``label_value`` joined by commas.
 
     Cells are ordered by label (UTF-8 bytes), then value; repeats are kept. One output string is
@@ -153,17 +156,29 @@ def sparse_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     )
 
 
+def grid(rows: DataFrame, cols: DataFrame, keys: list[str], parts: int = GRID_PARTS) -> DataFrame:
+    """Every ``(row_id, col_id)`` of each key group: the cells of a dense result.
+
+    The grid's size is the size of the result, which can be large even when both label lists are
+    short, so each group is split into ``parts`` by a hash of the row label and the column labels
+    are copied to each part; adaptive execution alone would not see this skew, since the join's
+    inputs stay small.
+    """
+    r = rows.select(*keys, "row_id", F.pmod(F.xxhash64("row_id"), F.lit(parts)).alias("_part"))
+    c = cols.select(*keys, "col_id", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    return r.join(c, [*keys, "_part"], "inner").select(*keys, "row_id", "col_id")
+
+
 def dense_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """:func:`sparse_product` filled to the full grid of left row labels by right row labels.
 
-    Grid cells without any pair get 0. The grid is formed per key group, so its size is the size
-    of the result.
+    Grid cells without any pair get 0.
     """
     sparse = sparse_product(left, right, keys)
     rows_l = left.select(*keys, "row_id").distinct()
     rows_r = right.select(*keys, F.col("row_id").alias("col_id")).distinct()
-    grid = rows_l.join(rows_r, keys, "inner")
-    return grid.join(sparse, [*keys, "row_id", "col_id"], "left").select(
+    cells = grid(rows_l, rows_r, keys)
+    return cells.join(sparse, [*keys, "row_id", "col_id"], "left").select(
         *keys, "row_id", "col_id", F.coalesce("value", F.lit(0).cast("bigint")).alias("value")
     )
 
@@ -230,9 +245,8 @@ def power(cells: DataFrame, exponent: int, checkpoint=None) -> DataFrame:
             p = checkpoint(p)
     rows = m.select(*keys, "row_id").distinct()
     cols = m.select(*keys, "col_id").distinct()
-    grid = rows.join(cols, keys, "inner")
     if exponent == 1:
         p = p.groupBy(*keys, "row_id", "col_id").agg(_checked(F.try_sum("value"), "a sum").alias("value"))
-    return grid.join(p, [*keys, "row_id", "col_id"], "left").select(
+    return grid(rows, cols, keys).join(p, [*keys, "row_id", "col_id"], "left").select(
         *keys, "row_id", "col_id", F.coalesce("value", F.lit(0).cast("bigint")).alias("value")
     )

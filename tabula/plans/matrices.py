@@ -41,7 +41,7 @@ def matrix_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matrix_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(matrix_id, row_id, cells)``: accepted matrices back in row form."""
-    return M.to_rows(read_matrix(spark, tables_dir), ["matrix_id"])
+    return M.matrix_to_rows(read_matrix(spark, tables_dir), ["matrix_id"])
 
 
 def transpose(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,18 +7,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabula.session import path_exists
+
 BATCH = "batch_id"
 
 
 def batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each micro-batch to ``sink_dir/batch_id=N``.
 
-    Overwriting the batch's own folder makes a replayed batch replace its earlier output.
+    A replayed batch carries the same input as its first run, so a batch whose folder was
+    committed is skipped; one left half-written by a failed attempt is written again in place.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{sink_dir}/{BATCH}={batch_id}"
+        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            return
         out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{sink_dir}/{BATCH}={batch_id}")
+        out.write.mode("overwrite").parquet(target)
 
     return write
 

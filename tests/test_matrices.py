@@ -104,7 +104,7 @@ def test_string_values(spark):
 
 def test_rows_round_trip(spark):
     cells = cells_of(spark, ["r\tb_2,a_1,b_-1,a_1", "s\t0012_7"])
-    rows = M.to_rows(cells, ["matrix_id"])
+    rows = M.matrix_to_rows(cells, ["matrix_id"])
     got = {r.row_id: r.cells for r in rows.collect()}
     assert got == {"r": "a_1,a_1,b_-1,b_2", "s": "0012_7"}
     again = [f"{r.row_id}\t{r.cells}" for r in rows.collect()]

@@ -86,3 +86,16 @@ def test_word_count_plan_aggregates_partially(spark, sf001):
     assert "Python" not in plan
     scan = corpus.word_count(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<line:string>" in scan
+
+
+def test_matrix_files_read_as_cells(spark):
+    root = tempfile.mkdtemp(prefix="run-mats-", dir="/tmp")
+    # Made-up matrices: one well formed, one holding a malformed line.
+    with open(f"{root}/good", "w", encoding="utf-8", newline="") as fh:
+        fh.write("1\t1_2,2_3,\n2\t1_-4\n")
+    with open(f"{root}/bad", "w", encoding="utf-8", newline="") as fh:
+        fh.write("1\t1_2\n1\t1_x\n")
+    from tabula.sources.matrix_files import read_matrix
+
+    got = sorted(tuple(r) for r in read_matrix(spark, root).collect())
+    assert got == [("good", "1", "1", 2), ("good", "1", "2", 3), ("good", "2", "1", -4)]
