@@ -12,7 +12,10 @@ def spread(df: DataFrame) -> DataFrame:
     gets, which leaves CPU-heavy steps such as tokenizing on one core. Large inputs already have
     at least as many partitions as cores and pass through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs keep the plan as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df

@@ -99,3 +99,11 @@ def test_matrix_files_read_as_cells(spark):
 
     got = sorted(tuple(r) for r in read_matrix(spark, root).collect())
     assert got == [("good", "1", "1", 2), ("good", "1", "2", 3), ("good", "2", "1", -4)]
+
+
+def test_jdbc_errors_propagate(spark):
+    from tabula.sources.tables import read_jdbc
+
+    # A made-up URL for which no driver exists: the read must fail, not return nothing.
+    with pytest.raises(Exception):
+        read_jdbc(spark, "jdbc:nosuchdb://nowhere/none", "students", partition_column="id").collect()
