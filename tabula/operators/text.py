@@ -81,6 +81,14 @@ def word_count_by_source(lines: DataFrame, files: DataFrame, text_col: str = "li
     return word_count_by(with_source(lines, files), ["source"], text_col)
 
 
+def word_count_by_hour(lines: DataFrame, files: DataFrame, text_col: str = "line") -> DataFrame:
+    """``(hour_start, word, cnt)``: token counts per hour of the line's file write time."""
+    timed = lines.join(files.select("file_path", "written_at"), "file_path", "inner")
+    return word_count_by(
+        timed.withColumn("hour_start", F.date_trunc("hour", "written_at")), ["hour_start"], text_col
+    )
+
+
 def corpus_totals(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """One row: ``lines``, ``blank_lines`` (no token), ``tokens`` and ``distinct_words``.
 

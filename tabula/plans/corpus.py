@@ -41,6 +41,11 @@ def word_count_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.word_count_by_source(_lines(spark, tables_dir), _files(spark, tables_dir))
 
 
+def word_count_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(hour_start, word, cnt)``: counts per hour of file write time, every file included."""
+    return T.word_count_by_hour(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
 def merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, cnt)``: per-source partial counts merged into corpus totals."""
     partials = word_count_by_source(spark, tables_dir)
@@ -119,6 +124,11 @@ SELECT f.source, tok.word, COUNT(*) AS cnt
 FROM tok JOIN text_files f ON f.file_path = tok.file_path GROUP BY f.source, tok.word
 """
 
+WORD_COUNT_BY_HOUR_SQL = TOKENS_SQL + """
+SELECT date_trunc('hour', f.written_at) AS hour_start, tok.word, COUNT(*) AS cnt
+FROM tok JOIN text_files f ON f.file_path = tok.file_path GROUP BY ALL
+"""
+
 MERGE_COUNTS_SQL = TOKENS_SQL + """
 , partial AS (
   SELECT f.source, tok.word, COUNT(*) AS cnt

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -76,6 +77,8 @@ def duck(tables_dir: str, sql: str) -> Result:
 def _norm(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 9)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 

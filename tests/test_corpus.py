@@ -14,6 +14,7 @@ EXACT = [
     ("word_count", corpus.WORD_COUNT_SQL),
     ("word_count_by_file", corpus.WORD_COUNT_BY_FILE_SQL),
     ("word_count_by_source", corpus.WORD_COUNT_BY_SOURCE_SQL),
+    ("word_count_by_hour", corpus.WORD_COUNT_BY_HOUR_SQL),
     ("merge_counts", corpus.MERGE_COUNTS_SQL),
     ("corpus_totals", corpus.CORPUS_TOTALS_SQL),
     ("file_token_stats", corpus.FILE_TOKEN_STATS_SQL),
