@@ -107,3 +107,13 @@ def test_jdbc_errors_propagate(spark):
     # A made-up URL for which no driver exists: the read must fail, not return nothing.
     with pytest.raises(Exception):
         read_jdbc(spark, "jdbc:nosuchdb://nowhere/none", "students", partition_column="id").collect()
+
+
+def test_read_lines_keeps_unusual_file_names(spark):
+    root = tempfile.mkdtemp(prefix="run-names-", dir="/tmp")
+    os.makedirs(f"{root}/a dir")
+    names = ["/a dir/c++ 100%.txt", "/a dir/é #1.log"]
+    for n in names:
+        with open(root + n, "w", encoding="utf-8") as fh:
+            fh.write("x\n")
+    assert sorted(r.file_path for r in read_lines(spark, root).collect()) == sorted(names)
