@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.tokens import tokens
@@ -20,8 +20,8 @@ HEAVY_HITTER_SHARE = 1000
 CANDIDATE_LIMIT = 2 * HEAVY_HITTER_SHARE
 # Items the frequent-items sketch tracks per partition when nominating heavy hitters.
 SKETCH_ITEMS = 20000
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the register count of the distinct-count sketch: about 0.8% relative standard error.
+DISTINCT_LG_K = 14
 
 
 def tokenize(lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -150,22 +150,40 @@ def top_words_by(counts: DataFrame, key: str, n: int = 10) -> DataFrame:
     )
 
 
-def approx_distinct_words(lines: DataFrame, key: str, text_col: str = "line", rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``(key, approx_words)``: HyperLogLog++ estimate of distinct tokens per group.
+def merge_bucket(df: DataFrame) -> Column:
+    """Bucket of the task a row is processed in, for merging per-task sketches in two levels.
 
-    Each task keeps one small register array per group; only those are shuffled.
+    There are as many buckets as the session's shuffle partitions - the reducer count the
+    cluster is sized for. Each bucket merges the sketches of its share of the map tasks and the
+    final merge takes one sketch per bucket, so no single task receives one sketch per map task.
     """
-    return (
-        words(lines, text_col, keep=(key,))
-        .groupBy(key)
-        .agg(F.approx_count_distinct("word", rsd).cast("double").alias("approx_words"))
+    try:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        buckets = 200
+    return F.pmod(F.spark_partition_id(), F.lit(max(buckets, 1)))
+
+
+def approx_distinct_words(lines: DataFrame, key: str, text_col: str = "line", lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """``(key, approx_words)``: HyperLogLog estimate of distinct tokens per group.
+
+    Every task keeps one sketch per group; sketches are unioned per (group, task bucket) and then
+    per group, so a group holding a large share of all rows is merged by many tasks.
+    """
+    w = words(lines, text_col, keep=(key,))
+    partial = w.groupBy(key, merge_bucket(w).alias("_bucket")).agg(
+        F.hll_sketch_agg("word", lg_k).alias("_sketch")
+    )
+    return partial.groupBy(key).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("approx_words")
     )
 
 
 def approx_top_words(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """``(word, est_cnt)``: every token making up at least a thousandth of all occurrences.
 
-    Pass one builds a frequent-items sketch per partition and merges them, nominating at most
+    Pass one builds a frequent-items sketch per task and merges them in two levels (see
+    :func:`merge_bucket`), nominating at most
     ``CANDIDATE_LIMIT`` words: no more than that many can reach half the threshold, and the sketch
     error (at most ``3.5 / SKETCH_ITEMS`` of all tokens) is below half of it, so no true heavy
     hitter is left out. Pass two counts only the nominated words exactly, with the candidate list
@@ -173,11 +191,15 @@ def approx_top_words(lines: DataFrame, text_col: str = "line") -> DataFrame:
     threshold. The estimate returned is therefore the exact count.
     """
     w = words(lines, text_col)
-    sketch = w.agg(
+    partial = w.groupBy(merge_bucket(w).alias("_bucket")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(word, {CANDIDATE_LIMIT}, {SKETCH_ITEMS})").alias("top"),
+        F.expr(f"approx_top_k_accumulate(word, {SKETCH_ITEMS})").alias("sketch"),
+    )
+    merged = partial.agg(
+        F.sum("n").alias("n"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {SKETCH_ITEMS}), {CANDIDATE_LIMIT})").alias("top"),
     )
-    candidates = sketch.select("n", F.explode("top").alias("t")).select(
+    candidates = merged.select("n", F.explode("top").alias("t")).select(
         "n", F.col("t.item").alias("word")
     )
     counted = (
