@@ -71,3 +71,26 @@ def test_salary_grade_fails_on_junk(spark, sf001):
 def test_sql_functions_run_without_python(spark, sf001):
     plan = warehouse.register_functions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_listing_over_jdbc_propagates_errors(spark, sf001):
+    # Made-up connection settings: no such database exists, so the job must fail loudly.
+    settings = {"url": "jdbc:nosuchdb://nowhere/none", "table": "students", "user": "nobody", "password": "none"}
+    with pytest.raises(Exception):
+        warehouse.student_listing_job(spark, sf001, jdbc=settings)
+
+
+def test_listing_writes_text_lines(spark, sf001):
+    import glob
+
+    from tabula.session import fresh_dir
+
+    out = fresh_dir(spark, "listing-test")
+    rows = warehouse.student_listing_job(spark, sf001, out_dir=out)
+    written = []
+    for part in sorted(glob.glob(out.replace("file:", "") + "/part-*")):
+        with open(part, encoding="utf-8", newline="") as fh:
+            written += fh.read().split("\n")[:-1]
+    assert sorted(written) == sorted(r.line for r in rows.collect())
+    with pytest.raises(Exception):
+        warehouse.student_listing_job(spark, sf001, out_dir=out)
