@@ -30,6 +30,10 @@ CELL = ["matrix_id", "row_id", "col_id", "value"]
 # Parts each product grid is split into, by a hash of the row label, so that one large pair of
 # operands is laid out by many tasks; the result-column labels are copied to every part.
 GRID_PARTS = 16
+# Cell pairs one task of a product join is meant to handle. A pair of operands with more is split
+# into slices by a hash of the left row label, its right cells copied to every slice.
+PAIRS_PER_SLICE = 20_000_000
+MAX_SLICES = 256
 
 
 def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -140,11 +144,19 @@ def sparse_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
 
     Pairs are cells sharing ``keys`` and inner label: ``left.col_id == right.col_id``, i.e. the
     right operand is laid out transposed (one row per result column). Only result cells with at
-    least one pair appear.
+    least one pair appear. When both sides carry ``_slices`` (see :func:`pair_slices`), each key
+    group is joined in that many slices of its left rows.
     """
-    l = left.select(*keys, F.col("row_id").alias("i"), F.col("col_id").alias("k"), F.col("value").alias("a"))
-    r = right.select(*keys, F.col("row_id").alias("j"), F.col("col_id").alias("k"), F.col("value").alias("b"))
-    pairs = l.join(r, [*keys, "k"], "inner").select(
+    sliced = "_slices" in left.columns and "_slices" in right.columns
+    extra = ["_slices"] if sliced else []
+    l = left.select(*keys, F.col("row_id").alias("i"), F.col("col_id").alias("k"), F.col("value").alias("a"), *extra)
+    r = right.select(*keys, F.col("row_id").alias("j"), F.col("col_id").alias("k"), F.col("value").alias("b"), *extra)
+    on = [*keys, "k"]
+    if sliced:
+        l = l.select(*keys, "i", "k", "a", F.pmod(F.xxhash64("i"), F.col("_slices")).cast("int").alias("_slice"))
+        r = r.select(*keys, "j", "k", "b", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
+        on.append("_slice")
+    pairs = l.join(r, on, "inner").select(
         *keys, "i", "j", _checked(F.try_multiply("a", "b"), "a product").alias("p")
     )
     summed = pairs.groupBy(*keys, "i", "j").agg(F.try_sum("p").alias("value"))
@@ -198,11 +210,38 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     return multiply_transposed(a, transpose(b.select("row_id", "col_id", "value")), dense)
 
 
+def pair_slices(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """``pairs`` with ``_slices``: how many tasks the cell join of each operand pair is split over.
+
+    The join of a pair emits sum over inner labels k of |left cells at k| x |right cells at k|
+    rows, which can be huge for a pair whose inputs are modest. That sum is computed exactly from
+    per-(matrix, label) cell counts - aggregates with one row per label, not per cell - and
+    divided by ``PAIRS_PER_SLICE``.
+    """
+    n = F.count(F.lit(1)).alias("n")
+    by_col = cells.groupBy("matrix_id", F.col("col_id").alias("k")).agg(n)
+    by_row = cells.groupBy("matrix_id", F.col("row_id").alias("k")).agg(n)
+    right_counts = by_col.withColumn("t", F.lit(True)).unionByName(by_row.withColumn("t", F.lit(False)))
+    l = pairs.join(by_col, pairs["left_matrix"] == by_col["matrix_id"]).select(*PAIR, "k", F.col("n").alias("nl"))
+    r = pairs.join(
+        right_counts,
+        (pairs["right_matrix"] == right_counts["matrix_id"]) & (pairs["right_transposed"] == right_counts["t"]),
+    ).select(*PAIR, "k", F.col("n").alias("nr"))
+    work = l.join(r, [*PAIR, "k"]).groupBy(*PAIR).agg(F.sum(F.col("nl") * F.col("nr")).alias("w"))
+    slices = F.least(
+        F.lit(MAX_SLICES), F.greatest(F.lit(1), F.ceil(F.coalesce("w", F.lit(0)) / F.lit(PAIRS_PER_SLICE)))
+    )
+    return pairs.join(work, PAIR, "left").select(*PAIR, slices.cast("int").alias("_slices"))
+
+
 def request_operands(requests: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Left cells and right cells (laid out one row per result column) for each distinct pair."""
-    pairs = requests.select(*PAIR).distinct()
+    """Left cells and right cells (laid out one row per result column) for each distinct pair.
+
+    Both carry the pair's ``_slices`` from :func:`pair_slices`.
+    """
+    pairs = pair_slices(requests.select(*PAIR).distinct(), cells)
     left = pairs.join(cells, pairs["left_matrix"] == cells["matrix_id"], "inner").select(
-        *PAIR, "row_id", "col_id", "value"
+        *PAIR, "row_id", "col_id", "value", "_slices"
     )
     joined = pairs.join(cells, pairs["right_matrix"] == cells["matrix_id"], "inner")
     t = F.col("right_transposed")
@@ -211,6 +250,7 @@ def request_operands(requests: DataFrame, cells: DataFrame) -> tuple[DataFrame,
         F.when(t, F.col("row_id")).otherwise(F.col("col_id")).alias("row_id"),
         F.when(t, F.col("col_id")).otherwise(F.col("row_id")).alias("col_id"),
         "value",
+        "_slices",
     )
     return left, right
 

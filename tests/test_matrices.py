@@ -145,3 +145,14 @@ def test_transpose_has_no_shuffle(spark, sf001):
     plan = matrices.transpose(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(row_id" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_sliced_products_equal_unsliced(spark, sf001, monkeypatch):
+    expected = duck(sf001, matrices.PRODUCT_REQUESTS_SQL)
+    monkeypatch.setattr(M, "PAIRS_PER_SLICE", 3)
+    slices = M.pair_slices(
+        matrices._requests(spark, sf001).select(*M.PAIR).distinct(), matrices.read_matrix(spark, sf001)
+    )
+    assert max(r._slices for r in slices.collect()) > 1
+    assert_same(matrices.product_requests_job(spark, sf001), expected)
+    assert_same(matrices.multiply_sparse(spark, sf001), duck(sf001, matrices.MULTIPLY_SPARSE_SQL))
