@@ -272,15 +272,27 @@ def power(cells: DataFrame, exponent: int, checkpoint=None) -> DataFrame:
     """``M**exponent`` per matrix by repeated dense multiplication, P(t+1) = P(t)·M.
 
     Zero cells of P(t) add nothing to P(t+1), so the iteration runs on the sparse products and
-    the grid of M's row labels by M's column labels is filled once at the end. ``checkpoint``, if
-    given, is applied to every intermediate power to cut the lineage.
+    the grid of M's row labels by M's column labels is filled once at the end. Each step's cell
+    join is sliced per matrix by (row labels x cells of M) / ``PAIRS_PER_SLICE``, a bound on the
+    step's cell pairs. ``checkpoint``, if given, is applied to every intermediate power to cut
+    the lineage.
     """
     keys = ["matrix_id"]
     m = cells.select(*keys, "row_id", "col_id", "value")
-    m_t = transpose(m)
+    stats = m.groupBy(*keys).agg(
+        F.count_distinct("row_id").alias("_rows"), F.count(F.lit(1)).alias("_cells")
+    )
+    slices = stats.select(
+        *keys,
+        F.least(
+            F.lit(MAX_SLICES),
+            F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.col("_cells") / F.lit(PAIRS_PER_SLICE))),
+        ).cast("int").alias("_slices"),
+    )
+    m_t = transpose(m).join(slices, keys)
     p = m
     for _ in range(exponent - 1):
-        p = sparse_product(p, m_t, keys)
+        p = sparse_product(p.join(slices, keys), m_t, keys)
         if checkpoint is not None:
             p = checkpoint(p)
     rows = m.select(*keys, "row_id").distinct()

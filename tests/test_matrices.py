@@ -156,3 +156,8 @@ def test_sliced_products_equal_unsliced(spark, sf001, monkeypatch):
     assert max(r._slices for r in slices.collect()) > 1
     assert_same(matrices.product_requests_job(spark, sf001), expected)
     assert_same(matrices.multiply_sparse(spark, sf001), duck(sf001, matrices.MULTIPLY_SPARSE_SQL))
+
+
+def test_sliced_power_equals_unsliced(spark, sf001, monkeypatch):
+    monkeypatch.setattr(M, "PAIRS_PER_SLICE", 2)
+    assert_same(matrices.matrix_power(spark, sf001), duck(sf001, matrices.MATRIX_POWER_SQL))
