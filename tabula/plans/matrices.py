@@ -49,6 +49,17 @@ def transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.transpose(read_matrix(spark, tables_dir))
 
 
+def transpose_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(matrix_id, row_id, cells)``: every accepted matrix transposed, in row form."""
+    return M.matrix_to_rows(M.transpose(read_matrix(spark, tables_dir)), ["matrix_id"])
+
+
+def product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(request_id, row_id, cells)``: every request's dense product in row form."""
+    product = M.answer_requests(_requests(spark, tables_dir), read_matrix(spark, tables_dir))
+    return M.matrix_to_rows(product, ["request_id"], label="col_id")
+
+
 def multiply_transposed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense A·Rᵀ for every request whose right operand is stored transposed."""
     requests = _requests(spark, tables_dir).filter(F.col("right_transposed"))
@@ -205,6 +216,18 @@ _PRODUCTS_SQL = CELLS_SQL + """
 )
 """
 
+TRANSPOSE_ROWS_SQL = CELLS_SQL + """
+SELECT matrix_id, col_id AS row_id,
+       string_agg(row_id || '_' || CAST(value AS VARCHAR), ',' ORDER BY row_id, value) AS cells
+FROM cells GROUP BY matrix_id, col_id
+"""
+
+PRODUCT_ROWS_SQL = _PRODUCTS_SQL + """
+SELECT request_id, row_id,
+       string_agg(col_id || '_' || CAST(value AS VARCHAR), ',' ORDER BY col_id, value) AS cells
+FROM dense GROUP BY request_id, row_id
+"""
+
 MULTIPLY_TRANSPOSED_SQL = _PRODUCTS_SQL + "SELECT request_id, row_id, col_id, value FROM dense WHERE right_transposed"
 
 MULTIPLY_SQL = _PRODUCTS_SQL + "SELECT request_id, row_id, col_id, value FROM dense WHERE NOT right_transposed"

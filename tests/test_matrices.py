@@ -21,6 +21,8 @@ EXACT = [
     ("multiply_sparse", matrices.MULTIPLY_SPARSE_SQL),
     ("matrix_power", matrices.MATRIX_POWER_SQL),
     ("product_requests_job", matrices.PRODUCT_REQUESTS_SQL),
+    ("transpose_rows", matrices.TRANSPOSE_ROWS_SQL),
+    ("product_rows", matrices.PRODUCT_ROWS_SQL),
 ]
 
 
