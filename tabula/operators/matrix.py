@@ -26,7 +26,6 @@ from tabula.functions.matrix_text import (
 )
 
 PAIR = ["left_matrix", "right_matrix", "right_transposed"]
-CELL = ["matrix_id", "row_id", "col_id", "value"]
 # Parts each product grid is split into, by a hash of the row label, so that one large pair of
 # operands is laid out by many tasks; the result-column labels are copied to every part.
 GRID_PARTS = 16
@@ -82,12 +81,6 @@ def read_matrix(lines: DataFrame, line_col: str = "line", value_type: str = "big
     return line_cells(good_lines, line_col, value_type)
 
 
-def parse_cells(lines: DataFrame, line_col: str = "line", value_type: str = "bigint") -> DataFrame:
-    """Cells of well-formed lines, ignoring whether their matrix is accepted."""
-    ok = lines.filter(malformed_reason(line_col).isNull())
-    return line_cells(ok, line_col, value_type)
-
-
 def profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Per matrix: ``lines``, ``malformed_lines``, ``row_labels``, ``col_labels``, ``cells``, ``accepted``.
 
@@ -196,13 +189,13 @@ def dense_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
 
 
 def _single(cells: DataFrame) -> DataFrame:
-    return cells.select(F.lit(0).alias("request_operands"), "row_id", "col_id", "value")
+    return cells.select(F.lit(0).alias("_pair"), "row_id", "col_id", "value")
 
 
 def multiply_transposed(a: DataFrame, r: DataFrame, dense: bool = True) -> DataFrame:
     """A·Rᵀ of two cell tables ``(row_id, col_id, value)``: dot products of rows of A and rows of R."""
     product = dense_product if dense else sparse_product
-    return product(_single(a), _single(r), ["request_operands"]).drop("request_operands")
+    return product(_single(a), _single(r), ["_pair"]).drop("_pair")
 
 
 def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
