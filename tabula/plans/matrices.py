@@ -27,6 +27,12 @@ def read_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.read_matrix(_lines(spark, tables_dir))
 
 
+def _product_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted cells, checkpointed once: a product plan reads them for both operands, the label
+    counts and the grid, and should parse and validate the lines only once."""
+    return cut_lineage(read_matrix(spark, d))
+
+
 def matrix_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_id, matrix_id, reason)`` for every malformed line."""
     return M.malformed_lines(_lines(spark, tables_dir))
@@ -56,25 +62,25 @@ def transpose_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(request_id, row_id, cells)``: every request's dense product in row form."""
-    product = M.answer_requests(_requests(spark, tables_dir), read_matrix(spark, tables_dir))
+    product = M.answer_requests(_requests(spark, tables_dir), _product_cells(spark, tables_dir))
     return M.matrix_to_rows(product, ["request_id"], label="col_id")
 
 
 def multiply_transposed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense A·Rᵀ for every request whose right operand is stored transposed."""
     requests = _requests(spark, tables_dir).filter(F.col("right_transposed"))
-    return M.answer_requests(requests, read_matrix(spark, tables_dir))
+    return M.answer_requests(requests, _product_cells(spark, tables_dir))
 
 
 def multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense A·B for every request whose right operand is stored as is."""
     requests = _requests(spark, tables_dir).filter(~F.col("right_transposed"))
-    return M.answer_requests(requests, read_matrix(spark, tables_dir))
+    return M.answer_requests(requests, _product_cells(spark, tables_dir))
 
 
 def multiply_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request's product, only the cells that at least one pair contributes to."""
-    return M.answer_requests(_requests(spark, tables_dir), read_matrix(spark, tables_dir), dense=False)
+    return M.answer_requests(_requests(spark, tables_dir), _product_cells(spark, tables_dir), dense=False)
 
 
 def matrix_power(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def matrix_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _requests(spark, tables_dir)
     squared = r.filter((F.col("left_matrix") == F.col("right_matrix")) & ~F.col("right_transposed"))
     mats = squared.select(F.col("left_matrix").alias("matrix_id")).distinct()
-    cells = read_matrix(spark, tables_dir).join(mats, "matrix_id", "left_semi")
+    cells = cut_lineage(read_matrix(spark, tables_dir).join(mats, "matrix_id", "left_semi"))
     return M.power(cells, 4, checkpoint=cut_lineage)
 
 
@@ -122,7 +128,8 @@ def product_requests_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     out_dir = out_dir or fresh_dir(spark, "product-requests")
     lines, requests = _lines(spark, tables_dir), _requests(spark, tables_dir)
-    M.answer_requests(requests, M.read_matrix(lines)).write.mode("errorifexists").parquet(f"{out_dir}/cells")
+    cells = cut_lineage(M.read_matrix(lines))
+    M.answer_requests(requests, cells).write.mode("errorifexists").parquet(f"{out_dir}/cells")
     unanswered_requests(requests, lines).write.mode("errorifexists").parquet(f"{out_dir}/unanswered")
     return spark.read.parquet(f"{out_dir}/cells")
 
