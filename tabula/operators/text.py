@@ -81,11 +81,16 @@ def word_count_by_source(lines: DataFrame, files: DataFrame, text_col: str = "li
     return word_count_by(with_source(lines, files), ["source"], text_col)
 
 
+def hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``, independent of the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def word_count_by_hour(lines: DataFrame, files: DataFrame, text_col: str = "line") -> DataFrame:
     """``(hour_start, word, cnt)``: token counts per hour of the line's file write time."""
     timed = lines.join(files.select("file_path", "written_at"), "file_path", "inner")
     return word_count_by(
-        timed.withColumn("hour_start", F.date_trunc("hour", "written_at")), ["hour_start"], text_col
+        timed.withColumn("hour_start", hour_start(F.col("written_at"))), ["hour_start"], text_col
     )
 
 

@@ -125,7 +125,7 @@ FROM tok JOIN text_files f ON f.file_path = tok.file_path GROUP BY f.source, tok
 """
 
 WORD_COUNT_BY_HOUR_SQL = TOKENS_SQL + """
-SELECT date_trunc('hour', f.written_at) AS hour_start, tok.word, COUNT(*) AS cnt
+SELECT to_timestamp(floor(epoch(f.written_at) / 3600) * 3600) AS hour_start, tok.word, COUNT(*) AS cnt
 FROM tok JOIN text_files f ON f.file_path = tok.file_path GROUP BY ALL
 """
 
