@@ -1,14 +1,17 @@
 """A stored word-count table kept current by merging the counts of newly landed files.
 
-The table lives in ``store/versions/v=N``; every merge writes version N+1 from a full outer join
-of version N with the new counts (existing words gain, new words are inserted, others keep their
-counts) and then appends ``(batch_id, N+1)`` to the batch log ``store/batches``. A batch already
-in the log is not merged again. A merge that stops before its log entry leaves a version no log
-entry points at, and the retry overwrites it.
+Every merge writes version N+1 into a fresh folder under ``store/versions`` from a full outer
+join of version N with the new counts (existing words gain, new words are inserted, others keep
+their counts) and then appends ``(batch_id, N+1, folder)`` to the batch log ``store/batches``.
+Readers follow the log. A batch already in the log is not merged again; a merge that stops
+before its log entry leaves a folder nothing points at, and its retry writes a new one, so no
+file is ever rewritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -18,7 +21,13 @@ from tabula.operators.text import word_count
 from tabula.plans.tables import table
 from tabula.session import fresh_dir, path_exists
 
-LOG_SCHEMA = StructType([StructField("batch_id", StringType(), False), StructField("version", IntegerType(), False)])
+LOG_SCHEMA = StructType(
+    [
+        StructField("batch_id", StringType(), False),
+        StructField("version", IntegerType(), False),
+        StructField("path", StringType(), False),
+    ]
+)
 CUTOFF = "2026-05-01 00:00:00"
 
 
@@ -29,17 +38,22 @@ def _log(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
+def _latest(spark: SparkSession, store: str):
+    return _log(spark, store).orderBy(F.col("version").desc()).first()
+
+
 def current_version(spark: SparkSession, store: str) -> int | None:
     """Latest version recorded in the batch log, or None for an empty store."""
-    return _log(spark, store).agg(F.max("version")).first()[0]
+    row = _latest(spark, store)
+    return None if row is None else row.version
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
     """``(word, cnt)`` as of the latest merged batch."""
-    v = current_version(spark, store)
-    if v is None:
+    row = _latest(spark, store)
+    if row is None:
         return spark.createDataFrame([], "word string, cnt bigint")
-    return spark.read.parquet(f"{store}/versions/v={v}").select("word", "cnt")
+    return spark.read.parquet(row.path).select("word", "cnt")
 
 
 def upsert_counts(spark: SparkSession, store: str, counts: DataFrame, batch_id: str) -> DataFrame:
@@ -47,18 +61,19 @@ def upsert_counts(spark: SparkSession, store: str, counts: DataFrame, batch_id:
     log = _log(spark, store)
     if log.filter(F.col("batch_id") == batch_id).limit(1).count():
         return current_table(spark, store)
-    v = current_version(spark, store)
+    latest = _latest(spark, store)
     new = counts.select("word", F.col("cnt").alias("added"))
-    if v is None:
+    if latest is None:
         merged, nxt = new.select("word", F.col("added").alias("cnt")), 0
     else:
-        old = spark.read.parquet(f"{store}/versions/v={v}").select("word", "cnt")
+        old = spark.read.parquet(latest.path).select("word", "cnt")
         merged = old.join(new, "word", "full_outer").select(
             "word", (F.coalesce("cnt", F.lit(0)) + F.coalesce("added", F.lit(0))).alias("cnt")
         )
-        nxt = v + 1
-    merged.write.mode("overwrite").parquet(f"{store}/versions/v={nxt}")
-    spark.createDataFrame([(batch_id, nxt)], LOG_SCHEMA).write.mode("append").parquet(f"{store}/batches")
+        nxt = latest.version + 1
+    path = f"{store}/versions/{nxt:06d}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(batch_id, nxt, path)], LOG_SCHEMA).write.mode("append").parquet(f"{store}/batches")
     return current_table(spark, store)
 
 

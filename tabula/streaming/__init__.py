@@ -1,5 +1,5 @@
 """Structured Streaming jobs: running word counts over a corpus folder, and streamed product requests.
 
-Sinks are written per micro-batch with ``foreachBatch`` into ``sink/batch_id=N``, replacing that
-folder when a batch is replayed after a failure or restart, so every batch's output appears once.
+Sinks are appended per micro-batch with ``foreachBatch``; a commit log makes every batch's output
+count once, even when a batch is replayed after a failure or restart.
 """

@@ -1,7 +1,15 @@
-"""The idempotent per-batch Parquet sink shared by the streaming jobs."""
+"""The append-only per-batch Parquet sink shared by the streaming jobs.
+
+Layout: ``sink/data/batch_id=N/attempt=A`` holds the rows that one attempt wrote for micro-batch
+N, and ``sink/commits`` lists ``(batch_id, attempt)`` for every attempt that finished writing. A
+replayed batch that already has a listed attempt is skipped; otherwise it writes a fresh attempt
+folder. Readers take the first listed attempt of each batch, so rows of unfinished or repeated
+attempts are never read, and nothing is ever deleted.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +18,40 @@ from pyspark.sql import functions as F
 from tabula.session import path_exists
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
+COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING"
 
 
-def batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to ``sink_dir/batch_id=N``.
+def commits(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """``(batch_id, attempt)`` of every finished attempt."""
+    path = f"{sink_dir}/commits"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
-    A replayed batch carries the same input as its first run, so a batch whose folder was
-    committed is skipped; one left half-written by a failed attempt is written again in place.
-    """
+
+def batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function appending each micro-batch to the sink exactly once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{sink_dir}/{BATCH}={batch_id}"
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        spark = batch.sparkSession
+        if commits(spark, sink_dir).filter(F.col(BATCH) == batch_id).limit(1).count():
             return
+        attempt = "a" + uuid.uuid4().hex
         out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(target)
+        out.write.mode("errorifexists").parquet(f"{sink_dir}/data/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+        spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).write.mode("append").parquet(
+            f"{sink_dir}/commits"
+        )
 
     return write
 
 
 def read_batches(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Every batch written so far, with its ``batch_id``."""
-    return spark.read.parquet(sink_dir)
+    """Every committed batch's rows, with their ``batch_id``."""
+    data = spark.read.parquet(f"{sink_dir}/data")
+    first = commits(spark, sink_dir).groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return data.join(first, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def latest_per_key(spark: SparkSession, sink_dir: str, keys: list[str], value: str) -> DataFrame:
