@@ -9,7 +9,9 @@ aggregation over the documents; a document's rate follows from its probabilities
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,22 +77,25 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) ->
 def fitted_rates(rows: DataFrame, targets: list[float], max_steps: int = MAX_STEPS, tolerance: float = TOLERANCE) -> Column:
     """The rate of a row with ``tokens`` and ``posterior`` at which domain totals come closest to ``targets``.
 
-    Starts from a rate of 1. Distances are measured in tokens, relative to each domain's present total.
+    Starts from a rate of 1. Distances are measured by the inverse of how domains overlap in documents,
+    for which a step of 1 is right: where no rate reaches 0, the first step arrives.
     """
     n = len(targets)
+    at = [F.get("posterior", F.lit(k)) for k in range(n)]
+    overlaps = rows.agg(*[F.sum(F.col("tokens") * a * b).alias(f"o{i}") for i, (a, b) in enumerate(product(at, at))]).first()
+    inverse = np.linalg.pinv(np.array([value or 0.0 for value in overlaps]).reshape(n, n))
 
     def totals(rate: Column) -> list[float]:
-        parts = [F.sum(rate * F.col("tokens") * F.get("posterior", F.lit(k))).alias(f"t{k}") for k in range(n)]
+        parts = [F.sum(rate * F.col("tokens") * share).alias(f"t{k}") for k, share in enumerate(at)]
         return [value or 0.0 for value in rows.agg(*parts).first()]
 
-    present = [max(total, 1.0) for total in totals(F.lit(1.0))]
     steps: list[list[float]] = []
     rate = F.lit(1.0)
     for _ in range(max_steps):
-        slope = [(now - target) / own for now, target, own in zip(totals(rate), targets, present)]
-        if max(map(abs, slope)) < tolerance:
+        missed = np.subtract(totals(rate), targets)
+        if np.abs(missed).max() <= tolerance * sum(targets):
             break
-        steps.append(slope)
+        steps.append((inverse @ missed).tolist())
         taken = F.array(*[F.array(*map(F.lit, step)) for step in steps])
         rate = F.aggregate(
             taken,
