@@ -32,7 +32,6 @@ GRID_PARTS = 16
 # Cell pairs one task of a product join is meant to handle. A pair of operands with more is split
 # into slices by a hash of the left row label, its right cells copied to every slice.
 PAIRS_PER_SLICE = 20_000_000
-MAX_SLICES = 256
 
 
 def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -149,10 +148,10 @@ def sparse_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
         l = l.select(*keys, "i", "k", "a", F.pmod(F.xxhash64("i"), F.col("_slices")).cast("int").alias("_slice"))
         r = r.select(*keys, "j", "k", "b", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
         on.append("_slice")
-    pairs = l.join(r, on, "inner").select(
-        *keys, "i", "j", _checked(F.try_multiply("a", "b"), "a product").alias("p")
-    )
-    summed = pairs.groupBy(*keys, "i", "j").agg(F.try_sum("p").alias("value"))
+    # Partial sums may leave the 64-bit range; only the finished cell has to be inside it.
+    wide = F.col("a").cast("decimal(19,0)") * F.col("b").cast("decimal(19,0)")
+    pairs = l.join(r, on, "inner").select(*keys, "i", "j", wide.alias("p"))
+    summed = pairs.groupBy(*keys, "i", "j").agg(F.try_sum("p").try_cast("bigint").alias("value"))
     return summed.select(
         *keys,
         F.col("i").alias("row_id"),
@@ -221,9 +220,7 @@ def pair_slices(pairs: DataFrame, cells: DataFrame) -> DataFrame:
         (pairs["right_matrix"] == right_counts["matrix_id"]) & (pairs["right_transposed"] == right_counts["t"]),
     ).select(*PAIR, "k", F.col("n").alias("nr"))
     work = l.join(r, [*PAIR, "k"]).groupBy(*PAIR).agg(F.sum(F.col("nl") * F.col("nr")).alias("w"))
-    slices = F.least(
-        F.lit(MAX_SLICES), F.greatest(F.lit(1), F.ceil(F.coalesce("w", F.lit(0)) / F.lit(PAIRS_PER_SLICE)))
-    )
+    slices = F.greatest(F.lit(1), F.ceil(F.coalesce("w", F.lit(0)) / F.lit(PAIRS_PER_SLICE)))
     return pairs.join(work, PAIR, "left").select(*PAIR, slices.cast("int").alias("_slices"))
 
 
@@ -277,10 +274,7 @@ def power(cells: DataFrame, exponent: int, checkpoint=None) -> DataFrame:
     )
     slices = stats.select(
         *keys,
-        F.least(
-            F.lit(MAX_SLICES),
-            F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.col("_cells") / F.lit(PAIRS_PER_SLICE))),
-        ).cast("int").alias("_slices"),
+        F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.col("_cells") / F.lit(PAIRS_PER_SLICE))).cast("int").alias("_slices"),
     )
     m_t = transpose(m).join(slices, keys)
     p = m

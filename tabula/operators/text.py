@@ -200,7 +200,8 @@ def approx_top_words(lines: DataFrame, text_col: str = "line") -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k_accumulate(word, {SKETCH_ITEMS})").alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that a corpus without words gives no row instead of an empty sketch.
+    merged = partial.groupBy(F.lit(0).alias("_all")).agg(
         F.sum("n").alias("n"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {SKETCH_ITEMS}), {CANDIDATE_LIMIT})").alias("top"),
     )

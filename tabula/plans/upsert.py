@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from tabula.operators.partitioning import spread
 from tabula.operators.text import word_count
 from tabula.plans.tables import table
 from tabula.session import fresh_dir, path_exists
@@ -28,7 +27,7 @@ LOG_SCHEMA = StructType(
         StructField("path", StringType(), False),
     ]
 )
-CUTOFF = "2026-05-01 00:00:00"
+CUTOFF = "2026-05-01 00:00:00Z"
 
 
 def _log(spark: SparkSession, store: str) -> DataFrame:
@@ -82,7 +81,7 @@ def lines_landed(spark: SparkSession, tables_dir: str, before: bool) -> DataFram
     files = table(spark, tables_dir, "text_files")
     cut = F.col("landed_at") < F.lit(CUTOFF).cast("timestamp")
     chosen = files.filter(cut if before else ~cut).select("file_path")
-    return spread(table(spark, tables_dir, "text_lines")).join(chosen, "file_path", "left_semi")
+    return table(spark, tables_dir, "text_lines").join(chosen, "file_path", "left_semi")
 
 
 def word_count_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -47,6 +47,11 @@ def jdbc_range_options(
     return options
 
 
+def bounds_query(table: str, column: str) -> str:
+    """The smallest and largest ``column`` of a table name, or of a parenthesised subquery with its alias."""
+    return f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
@@ -69,7 +74,7 @@ def read_jdbc(
             base[name] = value
     if partition_column is None:
         return spark.read.format("jdbc").options(dbtable=table, **base).load()
-    bounds_sql = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table} t) b"
+    bounds_sql = bounds_query(table, partition_column)
     bounds = spark.read.format("jdbc").options(dbtable=bounds_sql, **base).load().first()
     lo, hi = (bounds[0], bounds[1]) if bounds is not None else (None, None)
     if lo is None or hi is None:

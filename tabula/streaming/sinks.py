@@ -2,8 +2,8 @@
 
 Layout: ``sink/data/batch_id=N/attempt=A`` holds the rows that one attempt wrote for micro-batch
 N, and ``sink/commits`` lists ``(batch_id, attempt)`` for every attempt that finished writing. A
-replayed batch that already has a listed attempt is skipped; otherwise it writes a fresh attempt
-folder. Readers take the first listed attempt of each batch, so rows of unfinished or repeated
+replayed batch is always run and written again, as a fresh attempt, because Spark only commits the
+state of batches that were read. Readers take the first listed attempt of each batch, so rows of unfinished or repeated
 attempts are never read, and nothing is ever deleted.
 """
 
@@ -31,12 +31,10 @@ def commits(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def batch_writer(sink_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function appending each micro-batch to the sink exactly once."""
+    """A ``foreachBatch`` function appending each micro-batch to the sink; readers see one attempt of each."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if commits(spark, sink_dir).filter(F.col(BATCH) == batch_id).limit(1).count():
-            return
         attempt = "a" + uuid.uuid4().hex
         out = transform(batch) if transform is not None else batch
         out.write.mode("errorifexists").parquet(f"{sink_dir}/data/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
