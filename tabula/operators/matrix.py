@@ -24,14 +24,11 @@ from tabula.functions.matrix_text import (
     malformed_reason,
     row_label,
 )
+from tabula.session import cut_lineage
 
 PAIR = ["left_matrix", "right_matrix", "right_transposed"]
-# Parts each product grid is split into, by a hash of the row label, so that one large pair of
-# operands is laid out by many tasks; the result-column labels are copied to every part.
-GRID_PARTS = 16
-# Cell pairs one task of a product join is meant to handle. A pair of operands with more is split
-# into slices by a hash of the left row label, its right cells copied to every slice.
-PAIRS_PER_SLICE = 20_000_000
+# Rows of a product join or a dense grid that one task is meant to make.
+ROWS_PER_BLOCK = 20_000_000
 
 
 def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -131,26 +128,51 @@ def _checked(value: Column, what: str) -> Column:
     return F.when(value.isNull(), F.raise_error(F.lit(f"{what} is beyond 64-bit range"))).otherwise(value)
 
 
+def _sides(left: DataFrame, right: DataFrame, keys: list[str], on: list[str]) -> DataFrame:
+    """Per key group, ``_side``: into how many parts each operand of a :func:`blocked_join` is split.
+
+    The join's rows are counted exactly, from the number of rows that each side has for a join key.
+    """
+    n_left = left.groupBy(*on).agg(F.count(F.lit(1)).cast("double").alias("n_left"))
+    n_right = right.groupBy(*on).agg(F.count(F.lit(1)).cast("double").alias("n_right"))
+    met = n_left.join(n_right, on) if on else n_left.crossJoin(n_right)
+    made = met.groupBy(*keys).agg(F.sum(F.col("n_left") * F.col("n_right")).alias("made"))
+    side = F.ceil(F.sqrt(F.coalesce("made", F.lit(0.0)) / ROWS_PER_BLOCK)).cast("int")
+    return made.select(*keys, F.greatest(side, F.lit(1)).alias("_side"))
+
+
+def blocked_join(left: DataFrame, right: DataFrame, keys: list[str], on: list[str]) -> DataFrame:
+    """Inner join on ``on``, which includes ``keys``, by as many tasks as the size of the result asks for.
+
+    A few labels on either side can make a result that no planner expects from such small inputs. So
+    the result of a key group is split into square blocks, by hashes of ``i`` on the left and ``j`` on
+    the right. A row is copied along one side of the square, never to every block. Without ``keys``,
+    all rows are one group.
+    """
+    sides = _sides(left, right, keys, on)
+
+    def placed(rows: DataFrame, label: str, own: str, other: str) -> DataFrame:
+        rows = rows.join(sides, keys) if keys else rows.crossJoin(sides)
+        every = F.explode(F.sequence(F.lit(0), F.col("_side") - 1))
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(label), F.col("_side")).cast("int"))
+        return rows.withColumn(other, every).drop("_side")
+
+    blocks = placed(left, "i", "_x", "_y").join(placed(right, "j", "_y", "_x"), [*on, "_x", "_y"])
+    return blocks.drop("_x", "_y")
+
+
 def sparse_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Sum of ``left.value * right.value`` per ``(keys, left.row_id, right.row_id)``.
 
     Pairs are cells sharing ``keys`` and inner label: ``left.col_id == right.col_id``, i.e. the
     right operand is laid out transposed (one row per result column). Only result cells with at
-    least one pair appear. When both sides carry ``_slices`` (see :func:`pair_slices`), each key
-    group is joined in that many slices of its left rows.
+    least one pair appear.
     """
-    sliced = "_slices" in left.columns and "_slices" in right.columns
-    extra = ["_slices"] if sliced else []
-    l = left.select(*keys, F.col("row_id").alias("i"), F.col("col_id").alias("k"), F.col("value").alias("a"), *extra)
-    r = right.select(*keys, F.col("row_id").alias("j"), F.col("col_id").alias("k"), F.col("value").alias("b"), *extra)
-    on = [*keys, "k"]
-    if sliced:
-        l = l.select(*keys, "i", "k", "a", F.pmod(F.xxhash64("i"), F.col("_slices")).cast("int").alias("_slice"))
-        r = r.select(*keys, "j", "k", "b", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
-        on.append("_slice")
+    l = left.select(*keys, F.col("row_id").alias("i"), F.col("col_id").alias("k"), F.col("value").alias("a"))
+    r = right.select(*keys, F.col("row_id").alias("j"), F.col("col_id").alias("k"), F.col("value").alias("b"))
     # Partial sums may leave the 64-bit range; only the finished cell has to be inside it.
     wide = F.col("a").cast("decimal(19,0)") * F.col("b").cast("decimal(19,0)")
-    pairs = l.join(r, on, "inner").select(*keys, "i", "j", wide.alias("p"))
+    pairs = blocked_join(l, r, keys, [*keys, "k"]).select(*keys, "i", "j", wide.alias("p"))
     summed = pairs.groupBy(*keys, "i", "j").agg(F.try_sum("p").try_cast("bigint").alias("value"))
     return summed.select(
         *keys,
@@ -160,17 +182,11 @@ def sparse_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     )
 
 
-def grid(rows: DataFrame, cols: DataFrame, keys: list[str], parts: int = GRID_PARTS) -> DataFrame:
-    """Every ``(row_id, col_id)`` of each key group: the cells of a dense result.
-
-    The grid's size is the size of the result, which can be large even when both label lists are
-    short, so each group is split into ``parts`` by a hash of the row label and the column labels
-    are copied to each part; adaptive execution alone would not see this skew, since the join's
-    inputs stay small.
-    """
-    r = rows.select(*keys, "row_id", F.pmod(F.xxhash64("row_id"), F.lit(parts)).alias("_part"))
-    c = cols.select(*keys, "col_id", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
-    return r.join(c, [*keys, "_part"], "inner").select(*keys, "row_id", "col_id")
+def grid(rows: DataFrame, cols: DataFrame, keys: list[str]) -> DataFrame:
+    """Every ``(row_id, col_id)`` of each key group: the cells of a dense result."""
+    r = rows.select(*keys, F.col("row_id").alias("i"))
+    c = cols.select(*keys, F.col("col_id").alias("j"))
+    return blocked_join(r, c, keys, keys).select(*keys, F.col("i").alias("row_id"), F.col("j").alias("col_id"))
 
 
 def dense_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -187,14 +203,9 @@ def dense_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
     )
 
 
-def _single(cells: DataFrame) -> DataFrame:
-    return cells.select(F.lit(0).alias("_pair"), "row_id", "col_id", "value")
-
-
 def multiply_transposed(a: DataFrame, r: DataFrame, dense: bool = True) -> DataFrame:
     """A·Rᵀ of two cell tables ``(row_id, col_id, value)``: dot products of rows of A and rows of R."""
-    product = dense_product if dense else sparse_product
-    return product(_single(a), _single(r), ["_pair"]).drop("_pair")
+    return (dense_product if dense else sparse_product)(a, r, [])
 
 
 def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
@@ -202,36 +213,17 @@ def multiply(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     return multiply_transposed(a, transpose(b.select("row_id", "col_id", "value")), dense)
 
 
-def pair_slices(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """``pairs`` with ``_slices``: how many tasks the cell join of each operand pair is split over.
-
-    The join of a pair emits sum over inner labels k of |left cells at k| x |right cells at k|
-    rows, which can be huge for a pair whose inputs are modest. That sum is computed exactly from
-    per-(matrix, label) cell counts - aggregates with one row per label, not per cell - and
-    divided by ``PAIRS_PER_SLICE``.
-    """
-    n = F.count(F.lit(1)).alias("n")
-    by_col = cells.groupBy("matrix_id", F.col("col_id").alias("k")).agg(n)
-    by_row = cells.groupBy("matrix_id", F.col("row_id").alias("k")).agg(n)
-    right_counts = by_col.withColumn("t", F.lit(True)).unionByName(by_row.withColumn("t", F.lit(False)))
-    l = pairs.join(by_col, pairs["left_matrix"] == by_col["matrix_id"]).select(*PAIR, "k", F.col("n").alias("nl"))
-    r = pairs.join(
-        right_counts,
-        (pairs["right_matrix"] == right_counts["matrix_id"]) & (pairs["right_transposed"] == right_counts["t"]),
-    ).select(*PAIR, "k", F.col("n").alias("nr"))
-    work = l.join(r, [*PAIR, "k"]).groupBy(*PAIR).agg(F.sum(F.col("nl") * F.col("nr")).alias("w"))
-    slices = F.greatest(F.lit(1), F.ceil(F.coalesce("w", F.lit(0)) / F.lit(PAIRS_PER_SLICE)))
-    return pairs.join(work, PAIR, "left").select(*PAIR, slices.cast("int").alias("_slices"))
+def requested(stored: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of ``stored``, lines or cells, whose matrix is an operand of some request."""
+    operands = requests.select(F.explode(F.array("left_matrix", "right_matrix")).alias("matrix_id")).distinct()
+    return stored.join(operands, "matrix_id", "left_semi")
 
 
 def request_operands(requests: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Left cells and right cells (laid out one row per result column) for each distinct pair.
-
-    Both carry the pair's ``_slices`` from :func:`pair_slices`.
-    """
-    pairs = pair_slices(requests.select(*PAIR).distinct(), cells)
+    """Left cells and right cells (laid out one row per result column) for each distinct pair."""
+    pairs = requests.select(*PAIR).distinct()
     left = pairs.join(cells, pairs["left_matrix"] == cells["matrix_id"], "inner").select(
-        *PAIR, "row_id", "col_id", "value", "_slices"
+        *PAIR, "row_id", "col_id", "value"
     )
     joined = pairs.join(cells, pairs["right_matrix"] == cells["matrix_id"], "inner")
     t = F.col("right_transposed")
@@ -240,7 +232,6 @@ def request_operands(requests: DataFrame, cells: DataFrame) -> tuple[DataFrame,
         F.when(t, F.col("row_id")).otherwise(F.col("col_id")).alias("row_id"),
         F.when(t, F.col("col_id")).otherwise(F.col("row_id")).alias("col_id"),
         "value",
-        "_slices",
     )
     return left, right
 
@@ -258,30 +249,19 @@ def answer_requests(requests: DataFrame, cells: DataFrame, dense: bool = True) -
     )
 
 
-def power(cells: DataFrame, exponent: int, checkpoint=None) -> DataFrame:
+def power(cells: DataFrame, exponent: int) -> DataFrame:
     """``M**exponent`` per matrix by repeated dense multiplication, P(t+1) = P(t)·M.
 
     Zero cells of P(t) add nothing to P(t+1), so the iteration runs on the sparse products and
-    the grid of M's row labels by M's column labels is filled once at the end. Each step's cell
-    join is sliced per matrix by (row labels x cells of M) / ``PAIRS_PER_SLICE``, a bound on the
-    step's cell pairs. ``checkpoint``, if given, is applied to every intermediate power to cut
-    the lineage.
+    the grid of M's row labels by M's column labels is filled once at the end. Every intermediate
+    power is checkpointed, since the next step reads it more than once.
     """
     keys = ["matrix_id"]
     m = cells.select(*keys, "row_id", "col_id", "value")
-    stats = m.groupBy(*keys).agg(
-        F.count_distinct("row_id").alias("_rows"), F.count(F.lit(1)).alias("_cells")
-    )
-    slices = stats.select(
-        *keys,
-        F.greatest(F.lit(1), F.ceil(F.col("_rows") * F.col("_cells") / F.lit(PAIRS_PER_SLICE))).cast("int").alias("_slices"),
-    )
-    m_t = transpose(m).join(slices, keys)
+    m_t = transpose(m)
     p = m
     for _ in range(exponent - 1):
-        p = sparse_product(p.join(slices, keys), m_t, keys)
-        if checkpoint is not None:
-            p = checkpoint(p)
+        p = cut_lineage(sparse_product(p, m_t, keys))
     rows = m.select(*keys, "row_id").distinct()
     cols = m.select(*keys, "col_id").distinct()
     if exponent == 1:

@@ -1,7 +1,8 @@
 """Matrix jobs over ``matrix_lines`` and ``product_requests``.
 
 Every job parses the stored lines once into accepted cells (matrices with a malformed line are
-rejected whole) and builds its result from those cells in one plan.
+rejected whole) and builds its result from those cells in one plan. Products parse only matrices
+that some request names.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ def read_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.read_matrix(_lines(spark, tables_dir))
 
 
-def _product_cells(spark: SparkSession, d: str) -> DataFrame:
-    """Accepted cells, checkpointed once: a product plan reads them for both operands, the label
-    counts and the grid, and should parse and validate the lines only once."""
-    return cut_lineage(read_matrix(spark, d))
+def _answered(spark: SparkSession, d: str, requests: DataFrame, dense: bool = True) -> DataFrame:
+    """Products for ``requests``. Their operands' cells are checkpointed, because the plan reads them for
+    both operands, the label counts and the grid, and should parse and validate the lines only once."""
+    cells = cut_lineage(M.read_matrix(M.requested(_lines(spark, d), requests)))
+    return M.answer_requests(requests, cells, dense)
 
 
 def matrix_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,25 +64,23 @@ def transpose_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(request_id, row_id, cells)``: every request's dense product in row form."""
-    product = M.answer_requests(_requests(spark, tables_dir), _product_cells(spark, tables_dir))
+    product = _answered(spark, tables_dir, _requests(spark, tables_dir))
     return M.matrix_to_rows(product, ["request_id"], label="col_id")
 
 
 def multiply_transposed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense A·Rᵀ for every request whose right operand is stored transposed."""
-    requests = _requests(spark, tables_dir).filter(F.col("right_transposed"))
-    return M.answer_requests(requests, _product_cells(spark, tables_dir))
+    return _answered(spark, tables_dir, _requests(spark, tables_dir).filter(F.col("right_transposed")))
 
 
 def multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense A·B for every request whose right operand is stored as is."""
-    requests = _requests(spark, tables_dir).filter(~F.col("right_transposed"))
-    return M.answer_requests(requests, _product_cells(spark, tables_dir))
+    return _answered(spark, tables_dir, _requests(spark, tables_dir).filter(~F.col("right_transposed")))
 
 
 def multiply_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request's product, only the cells that at least one pair contributes to."""
-    return M.answer_requests(_requests(spark, tables_dir), _product_cells(spark, tables_dir), dense=False)
+    return _answered(spark, tables_dir, _requests(spark, tables_dir), dense=False)
 
 
 def matrix_power(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,8 +88,8 @@ def matrix_power(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _requests(spark, tables_dir)
     squared = r.filter((F.col("left_matrix") == F.col("right_matrix")) & ~F.col("right_transposed"))
     mats = squared.select(F.col("left_matrix").alias("matrix_id")).distinct()
-    cells = cut_lineage(read_matrix(spark, tables_dir).join(mats, "matrix_id", "left_semi"))
-    return M.power(cells, 4, checkpoint=cut_lineage)
+    cells = cut_lineage(M.read_matrix(_lines(spark, tables_dir).join(mats, "matrix_id", "left_semi")))
+    return M.power(cells, 4)
 
 
 def operand_status(lines: DataFrame) -> DataFrame:
@@ -127,9 +127,9 @@ def product_requests_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     (request_id, operand, matrix_id, reason) as Parquet tables and returns the cell table.
     """
     out_dir = out_dir or fresh_dir(spark, "product-requests")
-    lines, requests = _lines(spark, tables_dir), _requests(spark, tables_dir)
-    cells = cut_lineage(M.read_matrix(lines))
-    M.answer_requests(requests, cells).write.mode("errorifexists").parquet(f"{out_dir}/cells")
+    requests = _requests(spark, tables_dir)
+    lines = M.requested(_lines(spark, tables_dir), requests)
+    _answered(spark, tables_dir, requests).write.mode("errorifexists").parquet(f"{out_dir}/cells")
     unanswered_requests(requests, lines).write.mode("errorifexists").parquet(f"{out_dir}/unanswered")
     return spark.read.parquet(f"{out_dir}/cells")
 

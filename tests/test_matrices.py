@@ -149,17 +149,34 @@ def test_transpose_has_no_shuffle(spark, sf001):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_sliced_products_equal_unsliced(spark, sf001, monkeypatch):
-    expected = duck(sf001, matrices.PRODUCT_REQUESTS_SQL)
-    monkeypatch.setattr(M, "PAIRS_PER_SLICE", 3)
-    slices = M.pair_slices(
-        matrices._requests(spark, sf001).select(*M.PAIR).distinct(), matrices.read_matrix(spark, sf001)
-    )
-    assert max(r._slices for r in slices.collect()) > 1
-    assert_same(matrices.product_requests_job(spark, sf001), expected)
+def test_blocked_products_equal_unblocked(spark, sf001, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_PER_BLOCK", 3)
+    assert_same(matrices.product_requests_job(spark, sf001), duck(sf001, matrices.PRODUCT_REQUESTS_SQL))
     assert_same(matrices.multiply_sparse(spark, sf001), duck(sf001, matrices.MULTIPLY_SPARSE_SQL))
 
 
-def test_sliced_power_equals_unsliced(spark, sf001, monkeypatch):
-    monkeypatch.setattr(M, "PAIRS_PER_SLICE", 2)
+def test_blocked_power_equals_unblocked(spark, sf001, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_PER_BLOCK", 2)
     assert_same(matrices.matrix_power(spark, sf001), duck(sf001, matrices.MATRIX_POWER_SQL))
+
+
+@pytest.mark.parametrize("keys", [[], ["pair"]])
+def test_sides_follow_the_size_of_the_result(spark, monkeypatch, keys):
+    monkeypatch.setattr(M, "ROWS_PER_BLOCK", 10)
+    left = spark.createDataFrame([("p", "k", f"r{n}") for n in range(40)], "pair string, k string, i string")
+    right = spark.createDataFrame([("p", "k", f"c{n}") for n in range(9)], "pair string, k string, j string")
+    assert [r._side for r in M._sides(left, right, keys, [*keys, "k"]).collect()] == [6]
+    joined = M.blocked_join(left.select(*keys, "k", "i"), right.select(*keys, "k", "j"), keys, [*keys, "k"])
+    assert joined.count() == joined.distinct().count() == 360
+
+
+def test_only_requested_matrices_are_parsed(spark, monkeypatch, tmp_path):
+    lines = [(n, m, "1\t1_2") for n, m in enumerate("abc")]
+    spark.createDataFrame(lines, "line_id long, matrix_id string, line string").write.parquet(f"{tmp_path}/matrix_lines.parquet")
+    spark.createDataFrame(
+        [(1, "a", "b", True)], "request_id long, left_matrix string, right_matrix string, right_transposed boolean"
+    ).selectExpr("*", "timestamp'2026-03-01 00:00:00' AS requested_at").write.parquet(f"{tmp_path}/product_requests.parquet")
+    kept = []
+    monkeypatch.setattr(matrices, "cut_lineage", lambda df: kept.append(df) or df)
+    assert [tuple(r) for r in matrices.multiply_sparse(spark, str(tmp_path)).collect()] == [(1, "1", "1", 4)]
+    assert {r.matrix_id for r in kept[0].collect()} == {"a", "b"}
