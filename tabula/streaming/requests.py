@@ -1,8 +1,8 @@
 """Product requests answered as they stream in, against a static table of matrix cells.
 
 Each micro-batch of requests is multiplied with the same plan as the batch job. The file source
-records read request files in the checkpoint, and each batch's answer replaces its own sink
-folder, so after a restart no request is answered twice.
+records read request files in the checkpoint, and readers take one attempt of each batch, so after a
+restart no request counts as answered twice.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 The file source picks up new files in modification-time order, optionally a bounded number per
 micro-batch, and remembers every file it has read in the checkpoint, so a restarted query reads
 only files it has not seen. Counts are kept in the state store and emitted in update mode: each
-batch writes the new totals of the words it touched.
+batch writes the new totals of the words it touched, and the sink merges them into complete totals
+at intervals.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ def start_word_count(
     counts = running_counts(corpus_stream(spark, corpus_dir, files_per_batch))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink_dir))
+        .foreachBatch(batch_writer(sink_dir, totals=(["word"], "cnt")))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -95,7 +96,7 @@ def start_hourly_word_count(
     )
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink_dir))
+        .foreachBatch(batch_writer(sink_dir, totals=(["hour_start", "word"], "cnt")))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
