@@ -28,7 +28,7 @@ END_ID = 2
 #: The split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKED_TOGETHER = 20_000
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long"
 
 
 def vocabulary(path: str) -> dict[bytes, int]:
@@ -42,32 +42,37 @@ def vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in s): i for s, i in stored["model"]["vocab"].items() if s not in special}
 
 
-def piece_rows(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
-    """(number, start, length, checksum) of the pieces of one document; only the first may be short."""
+def id_type(ranks: dict[bytes, int], end_id: int) -> np.dtype:
+    """The narrowest type that holds every id; ids travel in it, as they are most of the data."""
+    return np.dtype("<u2" if max(end_id, *ranks.values()) < 1 << 16 else "<u4")
+
+
+def piece_rows(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, bytes]]:
+    """(number, start, length, ids) of the pieces of one document; only the first may be short."""
     bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
-    data = ids.astype("<u4")
-    return [(n, a, b - a, zlib.crc32(data[a:b].tobytes())) for n, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+    return [(n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(bounds, bounds[1:]))]
 
 
-def tokenized_pieces(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """The pieces of every document: its tokens and ``end_id``, cut where they exceed ``capacity``."""
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary(vocabulary_path))
+    kind = id_type(ranks, end_id)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
     encoders = []
 
     def encode(batch: pa.RecordBatch) -> dict:
         import tiktoken
 
         if not encoders:
-            encoders.append(tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={}))
+            encoders.append(tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={}))
         columns: list[list] = [[], [], [], [], []]
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             ids = encoders[0].encode_to_numpy(text.as_py() or "", disallowed_special=())
-            for row in piece_rows(np.append(ids, np.uint32(end_id)), capacity):
+            for row in piece_rows(np.append(ids, end_id).astype(kind), capacity):
                 for column, value in zip(columns, (doc_id, *row)):
                     column.append(value)
-        return dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), columns))
+        return dict(zip(("doc_id", "piece", "start", "length", "ids"), columns))
 
-    return map_batches(docs.select("doc_id", "text"), PIECES, encode)
+    return map_batches(docs.select("doc_id", "text"), f"{PIECES}, ids binary", encode)
 
 
 class _Lengths:
@@ -185,7 +190,7 @@ def ranked(pieces: DataFrame) -> DataFrame:
             "length", "deal", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
         )
     )
-    within = Window.partitionBy("length", "deal").orderBy("doc_id", "piece", "start", "ids_crc32")
+    within = Window.partitionBy("length", "deal").orderBy("doc_id", "piece", "start", "ids")
     return (
         dealt.withColumn("place", F.row_number().over(within) - 1)
         .join(starts, ["length", "deal"])
@@ -199,10 +204,12 @@ def pack(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY) -> Dat
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null text is empty and gives
     one piece with the end token alone. Repeated rows are packed each. Returns a row per piece:
-    ``doc_id``, ``piece``, ``start`` (tokens of its document before it), ``length``, ``ids_crc32``,
+    ``doc_id``, ``piece``, ``start`` (tokens of its document before it), ``length``, ``ids`` (its tokens),
     ``sequence_id`` and ``offset``, its place in the sequence.
     """
-    pieces = cut_lineage(tokenized_pieces(docs, vocabulary_path, capacity))
+    ranks = vocabulary(vocabulary_path)
+    kind = id_type(ranks, END_ID)
+    pieces = cut_lineage(tokenized_pieces(docs, ranks, capacity))
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = docs.sparkSession.sparkContext.broadcast(sequence_slots(counts, capacity))
 
@@ -214,10 +221,13 @@ def pack(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY) -> Dat
             own = length == value
             low, high = np.searchsorted(table[:, 0], (value, value + 1))
             row[own] = low + np.searchsorted(table[low:high, 1], rank[own], side="right") - 1
-        columns = {name: batch[name] for name in ("doc_id", "piece", "start", "length", "ids_crc32")}
+        columns = {name: batch[name] for name in ("doc_id", "piece", "start", "length")}
+        ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), kind).astype(np.int32)
+        ends = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
+        columns["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
         return columns | {"sequence_id": table[row, 2] + rank - table[row, 1], "offset": table[row, 3]}
 
-    return map_batches(ranked(pieces), f"{PIECES}, sequence_id long, offset long", place)
+    return map_batches(ranked(pieces), f"{PIECES}, ids array<int>, sequence_id long, offset long", place)
 
 
 def default_vocabulary() -> str:
@@ -225,5 +235,15 @@ def default_vocabulary() -> str:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in sequences of 1024 tokens, with the vocabulary in the folder TOKENIZER_DIR."""
-    return pack(read_table(spark, tables_dir, "documents"), default_vocabulary())
+    """Where all documents lie in sequences of 1024 tokens, with a checksum of each piece's ids in place of them.
+
+    The vocabulary is the one in the folder TOKENIZER_DIR.
+    """
+    columns = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+    def checksums(batch: pa.RecordBatch) -> dict:
+        sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch["ids"]]
+        return {name: sums if name == "ids_crc32" else batch[name] for name in columns}
+
+    packed = pack(read_table(spark, tables_dir, "documents"), default_vocabulary())
+    return map_batches(packed, f"{PIECES}, ids_crc32 long, sequence_id long, offset long", checksums)

@@ -17,3 +17,4 @@ def test_stages(spark, sf0001):
         before = ids
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == before
+    assert packed.filter("size(ids) != length OR ids IS NULL").count() == 0

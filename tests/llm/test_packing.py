@@ -67,8 +67,7 @@ def test_pack_documents(odd_docs, odd_rows, no_docs):
     got = packing.pack(odd_docs, path, 256).collect()
     whole, sequences = defaultdict(int), defaultdict(list)
     for r in got:
-        own = np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4")
-        assert zlib.crc32(own.tobytes()) == r.ids_crc32 and len(own) == r.length
+        assert r.ids == ids[r.doc_id][r.start : r.start + r.length] and len(r.ids) == r.length
         assert r.length == 256 or r.piece == 0
         whole[r.doc_id] += r.length
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -84,3 +83,11 @@ def test_pack_documents(odd_docs, odd_rows, no_docs):
     assert len(sequences) <= max(over_half, -(-sum(whole.values()) // 256)) + 1
     assert packing.pack(no_docs, path).collect() == []
     assert os.path.basename(path) == "byte_bpe_50k.json"
+
+
+def test_checksums_are_those_of_the_ids(spark, sf0001):
+    path = packing.default_vocabulary()
+    packed = packing.pack(spark.read.parquet(f"{sf0001}/documents.parquet"), path).collect()
+    sums = {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in packed}
+    got = packing.packed_documents(spark, sf0001).collect()
+    assert {(r.doc_id, r.piece): r.ids_crc32 for r in got} == sums and len(got) == len(packed)
