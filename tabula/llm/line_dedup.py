@@ -8,6 +8,9 @@ the run is deleted at the others. Together these runs cover the longest repeated
 
 Names are hashes, which need no global sort, so a round of doubling stays within a document and only
 the final names are brought together.
+
+A single line that is shorter than such a run may recur by chance, so it has to be in several documents
+to be deleted; its first copy stays too.
 """
 
 from __future__ import annotations
@@ -21,10 +24,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.llm.common import read_table
-from tabula.llm.repeats import PACKED, bucket_count, bucketed, marked_positions, packed, with_marks
+from tabula.llm.repeats import (
+    PACKED,
+    bucket_count,
+    bucketed,
+    common_marks,
+    common_place,
+    common_positions,
+    marked_positions,
+    packed,
+    with_marks,
+)
 
 #: Characters that a run must have, without the white space around its lines.
 MIN_CHARS = 50
+#: Documents that must have a shorter line before its later copies are deleted.
+MIN_DOCS = 3
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -70,9 +85,20 @@ def run_names(lines: list[str], starts: np.ndarray, stops: np.ndarray) -> np.nda
     return out
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def short_lines(lines: list[str], min_chars: int) -> dict[str, int]:
+    """The different lines below ``min_chars``, with the place of their first copy."""
+    found: dict[str, int] = {}
+    for n, line in enumerate(lines):
+        if len(line) < min_chars:
+            found.setdefault(line, n)
+    return found
+
+
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """Delete runs of lines that occur earlier, where a run has at least ``min_chars`` characters.
 
+    Shorter lines that occur earlier are deleted where ``min_docs`` documents have them.
+
     ``docs`` needs ``doc_id`` and ``text``. Earlier means a smaller ``doc_id``, or an earlier line of
     the same document. Lines are compared without the white space around them; blank lines are passed
     over and stay. Returns every input row with its columns, ``text`` without the deleted lines, and
@@ -98,7 +124,24 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
                     places.append(numbers.astype(np.int32))
             yield from packed(tuple(map(np.concatenate, (keys, owners, places))), True, buckets).to_batches()
 
-    marks = marked_positions(rows.select("doc_id", "text").mapInArrow(names, PACKED), True, buckets)
+    def short_names(batches):
+        for batch in batches:
+            texts, owners, places = [], [], []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                if doc_id is not None:
+                    lines, filled = filled_lines(text.as_py())
+                    short = short_lines([lines[n].strip() for n in filled], min_chars)
+                    texts.extend(short)
+                    places.extend(short.values())
+                    owners.extend([doc_id] * len(short))
+            keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, texts)), np.uint64).reshape(-1, 2)
+            positions = keys, np.array(owners, np.int64), np.array(places, np.int32)
+            yield from common_positions(positions, min_docs, buckets).to_batches()
+
+    texts_only = rows.select("doc_id", "text")
+    marks = marked_positions(texts_only.mapInArrow(names, PACKED), True, buckets).unionByName(
+        common_marks(texts_only.mapInArrow(short_names, PACKED), min_docs, buckets)
+    )
 
     def delete(table: pa.Table, repeats: Callable[[int | None], np.ndarray]) -> pa.Table:
         texts, deleted = [], []
@@ -106,8 +149,15 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
             later, runs = repeats(doc_id), []
             if len(later):
                 lines, filled = filled_lines(text)
-                starts, stops, numbers = shortest_runs([lines[n].strip() for n in filled], min_chars)
+                stripped = [lines[n].strip() for n in filled]
+                starts, stops, numbers = shortest_runs(stripped, min_chars)
                 gone = np.zeros(len(lines) + 1, bool)
+                marked = map(common_place, later[later < 0].tolist())
+                common = {stripped[place]: first for place, first in marked if place < len(stripped)}
+                for n, line in zip(filled, stripped):
+                    if line in common:
+                        gone[n] = not common[line]
+                        common[line] = False
                 for run in np.flatnonzero(np.isin(numbers, later)):
                     gone[filled[starts[run] : stops[run]]] = True
                 text = "\n".join(line for line, out in zip(lines, gone) if not out)

@@ -114,6 +114,65 @@ def marked_positions(found: DataFrame, later: bool, buckets: int) -> DataFrame:
     return found.groupBy("bucket").applyInArrow(settle, MARKS)
 
 
+def _different_docs(positions: Positions) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A position for each key and document, by key and document; its number within the key; and the key's documents."""
+    order, starts, sizes = _groups(positions)
+    docs = positions[1][order]
+    new = np.ones(len(order), bool)
+    new[1:] = docs[1:] != docs[:-1]
+    new[starts] = True
+    group = np.repeat(np.arange(len(starts)), sizes)[new]
+    n_docs = np.bincount(group, minlength=len(starts))
+    return order[new], np.arange(len(group)) - (np.cumsum(n_docs) - n_docs)[group], n_docs[group]
+
+
+def common_place(mark: int) -> tuple[int, bool]:
+    """The place in a mark of :func:`common_marks`, and whether the document has the key's first position of all."""
+    return (-1 - mark) // 2, bool((-1 - mark) % 2)
+
+
+def common_positions(positions: Positions, min_docs: int, buckets: int) -> pa.Table:
+    """A batch's positions as :data:`PACKED` rows, of the first ``min_docs`` documents for each key.
+
+    They suffice to tell whether a key is common, and further documents of the batch are marked at once.
+    """
+    rows = []
+    if len(positions[0]):
+        chosen, number, _ = _different_docs(positions)
+        keys, docs, places = (column[chosen[number < min_docs]] for column in positions)
+        for bucket, part in _slices((keys[:, 0] % np.uint64(buckets)).astype(np.int64)):
+            rows.append((bucket, keys[part].T.tobytes(), docs[part].tobytes(), places[part].tobytes()))
+        settled = positions[0], positions[1], -1 - 2 * positions[2]
+        for bucket, docs, places in _marks(settled, chosen[number >= min_docs], buckets):
+            rows.append((-1 - bucket, b"", docs, places))
+    columns = list(zip(*rows)) or [[], [], [], []]
+    types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "keys", "docs", "places"])
+
+
+def common_marks(found: DataFrame, min_docs: int, buckets: int) -> DataFrame:
+    """Turn rows of :func:`common_positions` into :data:`MARKS` rows of the keys that ``min_docs`` documents have.
+
+    Marks are negative, which tells them from those of :func:`marked_positions`; see :func:`common_place`.
+    """
+
+    def settle(table: pa.Table) -> pa.Table:
+        docs, places = _joined(table["docs"], np.int64), _joined(table["places"], np.int32)
+        if table["bucket"][0].as_py() < 0:
+            positions, chosen = (docs, docs, places), np.arange(len(docs))
+        else:
+            keys = np.concatenate([np.frombuffer(part, np.uint64).reshape(2, -1).T for part in table["keys"].to_pylist()])
+            order, number, n_docs = _different_docs((keys, docs, places))
+            marks = np.zeros(len(docs), np.int32)
+            marks[order] = -1 - 2 * places[order] - (number == 0)
+            positions, chosen = (keys, docs, marks), order[n_docs >= min_docs]
+        columns = list(zip(*_marks(positions, chosen, buckets))) or [[], [], []]
+        types = (pa.int64(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "docs", "places"])
+
+    return found.groupBy("bucket").applyInArrow(settle, MARKS)
+
+
 def with_marks(
     docs: DataFrame, marks: DataFrame, rows: Callable[[pa.Table, Callable[[int | None], np.ndarray]], pa.Table], schema: str
 ) -> DataFrame:

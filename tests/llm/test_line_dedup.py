@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
 from tabula.llm import line_dedup, repeats
 
 
-def plain(rows, min_chars):
-    """Delete lines of every run, of any length, that is long enough and starts earlier."""
+def plain(rows, min_chars, min_docs=line_dedup.MIN_DOCS):
+    """Delete lines of every run, of any length, that is long enough or a common line, and starts earlier."""
     seen, out = set(), {}
-    for doc_id, text in sorted({row[:2] for row in rows if row[1] is not None}):
+    texts = sorted({row[:2] for row in rows if row[1] is not None})
+    n_docs = Counter(line for _, text in texts for line in {line.strip() for line in text.split("\n")})
+    for doc_id, text in texts:
         lines = text.split("\n")
         filled = [n for n, line in enumerate(lines) if line.strip()]
         gone, own = set(), []
         for i in range(len(filled)):
             for j in range(i + 1, len(filled) + 1):
                 run = tuple(lines[n].strip() for n in filled[i:j])
-                if sum(map(len, run)) >= min_chars:
+                if sum(map(len, run)) >= min_chars or len(run) == 1 and n_docs[run[0]] >= min_docs:
                     if run in seen:
                         gone.update(filled[i:j])
                     seen.add(run)
@@ -51,3 +54,10 @@ def test_odd_rows(spark, odd_docs, odd_rows, no_docs):
     assert line_dedup.without_repeated_lines(no_docs).collect() == []
     same = spark.createDataFrame([(None, "y" * 80)] * 2, "doc_id long, text string")
     assert [r.text for r in line_dedup.without_repeated_lines(same).collect()] == ["y" * 80] * 2
+
+
+def test_short_lines_go_where_several_documents_have_them(spark):
+    texts = ["All rights reserved.\nfirst\nrare", "second\n All rights reserved.\nrare", "third\nAll rights reserved.\nown\nown"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "second\nrare", 2: "third\nown\nown"}
