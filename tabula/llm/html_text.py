@@ -1,6 +1,7 @@
 """Main text of web pages, without the templates of their sites.
 
-Elements that hold menus, adverts and the like by their tag or name are left out. What is left of a
+Elements that hold menus, adverts and the like by their tag or name are left out. A name alone may
+mislead, so an element with an article or with most of the page's text stays. What is left of a
 site's template is found by counting: the text of every container element is hashed, and elements that
 recur on many different pages of one host are deleted from all of its pages.
 """
@@ -11,6 +12,7 @@ import re
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,18 +34,23 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 MAIN = {"article", "main"}
-LEFT_OUT = {"nav", "aside", "footer", "form", "button", "dialog", "menu"}
-CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "figure", "header", "details", "center"} | MAIN | LEFT_OUT
+LEFT_OUT = {"nav", "aside", "footer", "button", "dialog", "menu"}
+CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "figure", "header", "details", "center", "form"} | MAIN | LEFT_OUT
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-#: Words in the class, id or role of elements that hold no main text.
+#: Classes, ids and roles of elements that hold no main text.
 NOISE = set(
     "ad ads adsbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup "
-    "promo related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "promo related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
+    "ad-container ad-slot ad-wrapper breadcrumb-trail comment-body comment-list comment-respond comments-area cookie-banner "
+    "cookie-bar cookie-consent cookie-notice main-menu main-navigation nav-menu newsletter-signup post-navigation related-articles "
+    "related-posts search-form share-buttons sharing-buttons site-footer site-navigation social-links social-share widget-area".split()
 )
+#: The same, outside of articles.
+HEADERS = {"header", "site-header", "masthead"}
 
 
 @dataclass
@@ -63,28 +70,38 @@ class Page:
         return " ".join("".join(" " if g else p for p, m, g in zip(self.pieces, chosen, gone) if m).split())
 
 
+def _without_noise(page: Page, doubtful: list[tuple[int, int]]) -> None:
+    """Blank the ranges of pieces that names call noise, but for those with most of the page's text."""
+    sizes = [0, *accumulate(sum(map(len, piece.split())) for piece in page.pieces)]
+    for start, end in doubtful:
+        if 2 * (sizes[end] - sizes[start]) <= sizes[-1]:
+            page.pieces[start:end] = [" "] * (end - start)
+
+
 def parse(html: str) -> Page:
     """Read a page that may have unclosed or misplaced tags."""
     page = Page()
-    open_elements: list[tuple[str, int, bool, bool]] = []  # name, first piece, left out, in the main text
+    open_elements: list[tuple[str, int, bool, bool, bool]] = []  # name, first piece, left out, noise by name, in the main text
     holds_main: list[bool] = []
+    closed: list[tuple[str, int, int]] = []
+    doubtful: list[tuple[int, int]] = []
 
     def add(text: str) -> None:
-        _, _, out, main = open_elements[-1] if open_elements else ("", 0, False, False)
+        _, _, out, _, main = open_elements[-1] if open_elements else ("", 0, False, False, False)
         if not out:
             page.pieces.append(text)
             page.main.append(main)
 
     def close() -> None:
-        name, start, out, _ = open_elements.pop()
+        name, start, out, noise, _ = open_elements.pop()
         around_main = holds_main.pop()
         if holds_main:
-            holds_main[-1] |= around_main
+            holds_main[-1] |= around_main or name in MAIN and not out and not noise
         if not out and not around_main:
-            text = " ".join("".join(page.pieces[start:]).split())
-            if text:
-                key = blake2b(f"{name} {text}".encode("utf-8", "replace"), digest_size=8).digest()
-                page.containers.append((start, len(page.pieces), int.from_bytes(key, "little", signed=True)))
+            if noise:
+                doubtful.append((start, len(page.pieces)))
+            if name not in MAIN:
+                closed.append((name, start, len(page.pieces)))
 
     at = 0
     for token in TOKEN.finditer(html):
@@ -103,16 +120,23 @@ def parse(html: str) -> Page:
                     close()
                 close()
             continue
-        words = {w for value in NAMES.findall(token[4]) for w in re.split(r"[^a-z0-9]+", "".join(value).lower())}
-        _, _, out, main = open_elements[-1] if open_elements else ("", 0, False, False)
-        out = out or name in LEFT_OUT or not words.isdisjoint(NOISE) or not main and (name == "header" or "header" in words)
-        main = main or name in MAIN and not out
-        open_elements.append((name, len(page.pieces), out, main))
-        holds_main.append(name in MAIN)
+        names = {w for value in NAMES.findall(token[4]) for w in "".join(value).lower().split()}
+        _, _, out, _, main = open_elements[-1] if open_elements else ("", 0, False, False, False)
+        out = out or name in LEFT_OUT
+        noise = name == "form" or not names.isdisjoint(NOISE) or not main and (name == "header" or not names.isdisjoint(HEADERS))
+        main = main or name in MAIN and not out and not noise
+        open_elements.append((name, len(page.pieces), out, noise, main))
+        holds_main.append(False)
     if at < len(html):
         add(unescape(html[at:]))
     while open_elements:
         close()
+    _without_noise(page, doubtful)
+    for name, start, end in closed:
+        text = " ".join("".join(page.pieces[start:end]).split())
+        if text:
+            key = blake2b(f"{name} {text}".encode("utf-8", "replace"), digest_size=8).digest()
+            page.containers.append((start, end, int.from_bytes(key, "little", signed=True)))
     return page
 
 

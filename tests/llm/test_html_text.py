@@ -23,6 +23,15 @@ def test_broken_markup_and_plain_text():
     assert html_text.parse('<p title="open>text</p>' + "<i>" * 3000).text() == "text"
 
 
+def test_names_do_not_drop_the_main_text():
+    side = '<div class="sidebar">More</div>'
+    assert html_text.parse(f'<div class="content-sidebar-wrap"><main>Story</main>{side}</div>').text() == "Story"
+    assert html_text.parse(f'<div class="widget"><article>Story</article></div>{side}').text() == "Story"
+    assert html_text.parse(f'<div class="elementor-widget">Short</div><p>Long story</p>{side}').text() == "Short Long story"
+    assert html_text.parse(f'<form id="page"><div id="widget">A long story of its own</div></form>{side}').text() == "A long story of its own"
+    assert html_text.parse('<main>A long story<div id="comments"><article class="comment-body">Nice</article></div></main>').text() == "A long story"
+
+
 def test_templates_are_found_by_host(spark):
     def page(i, host, body):
         return i, f"https://{host}/{i}?q", f"<body><div class=a>Call us today</div><p>Story {body}</p></body>", "x"
