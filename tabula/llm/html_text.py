@@ -27,11 +27,14 @@ MIN_PAGES = 5
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|textarea|select|title|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+#: Elements whose content is no text of the page. Without an end tag, only code goes on to the end of the page.
+CODE = {"script", "style"}
+SKIPPED = {"noscript", "template", "svg", "math", "iframe", "object", "textarea", "select", "title"} | CODE
+ENDS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in SKIPPED}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 MAIN = {"article", "main"}
 LEFT_OUT = {"nav", "aside", "footer", "button", "dialog", "menu"}
@@ -104,23 +107,34 @@ def parse(html: str) -> Page:
                 closed.append((name, start, len(page.pieces)))
 
     at = 0
-    for token in TOKEN.finditer(html):
+    unclosed: set[str] = set()
+    while token := TOKEN.search(html, at):
         if token.start() > at:
             add(unescape(html[at : token.start()]))
         at = token.end()
-        name = (token[3] or "").lower()
-        if not name or name in INLINE:
+        name = (token[2] or "").lower()
+        if name in SKIPPED and not token[1] and name not in unclosed:
+            if name in ("svg", "math") and token[3].endswith("/>"):
+                continue
+            if end := ENDS[name].search(html, at):
+                at = end.end()
+            elif name in CODE:
+                at = len(html)
+            else:
+                unclosed.add(name)
+            continue
+        if not name or name in INLINE or name in SKIPPED:
             continue
         add(" ")
         if name not in CONTAINERS:
             continue
-        if token[2]:
+        if token[1]:
             if any(name == own for own, *_ in open_elements):
                 while open_elements[-1][0] != name:
                     close()
                 close()
             continue
-        names = {w for value in NAMES.findall(token[4]) for w in "".join(value).lower().split()}
+        names = {w for value in NAMES.findall(token[3]) for w in "".join(value).lower().split()}
         _, _, out, _, main = open_elements[-1] if open_elements else ("", 0, False, False, False)
         out = out or name in LEFT_OUT
         noise = name == "form" or not names.isdisjoint(NOISE) or not main and (name == "header" or not names.isdisjoint(HEADERS))

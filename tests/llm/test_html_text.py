@@ -32,6 +32,13 @@ def test_names_do_not_drop_the_main_text():
     assert html_text.parse('<main>A long story<div id="comments"><article class="comment-body">Nice</article></div></main>').text() == "A long story"
 
 
+def test_missing_end_tags_do_not_swallow_the_page():
+    assert html_text.parse("<html><head><title>T</title><meta charset=utf-8><body><p>Story").text() == "Story"
+    assert html_text.parse("<head><style>p{}</style><p>Story").text() == "Story"
+    assert html_text.parse('<article>One<svg width="1"/> two<math/> three<svg><text>no</text></svg></article>').text() == "One two three"
+    assert html_text.parse("<p>One<noscript> two<object> three" + "<object>" * 3000).text() == "One two three"
+
+
 def test_templates_are_found_by_host(spark):
     def page(i, host, body):
         return i, f"https://{host}/{i}?q", f"<body><div class=a>Call us today</div><p>Story {body}</p></body>", "x"
