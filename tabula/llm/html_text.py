@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from tabula.llm.common import attach_groups, map_batches, read_table
 from tabula.session import cut_lineage
 
-#: A container is part of a template when it recurs on this share of a host's pages, and on this many at least.
-MIN_SHARE = 0.2
+#: A container is part of a template when it is on this many different pages of a host, however many the host has.
 MIN_PAGES = 5
 
 TOKEN = re.compile(
@@ -155,34 +154,33 @@ def parse(html: str) -> Page:
 
 
 def _containers(batch: pa.RecordBatch) -> dict:
-    hosts, page_keys, keys = [], [], []
-    for host, html in zip(batch["host"].to_pylist(), batch["html"]):
+    page_keys, keys = [], []
+    for html in batch["html"]:
         page = parse(html.as_py() or "")
         own = blake2b("".join(page.pieces).encode("utf-8", "replace"), digest_size=8).digest()
-        found = sorted({key for *_, key in page.containers})
-        hosts.append(host)
         page_keys.append(int.from_bytes(own, "little", signed=True))
-        keys.append(found)
-    return {"host": hosts, "page_key": page_keys, "keys": keys}
+        keys.append(sorted({key for *_, key in page.containers}))
+    return {"host": batch["host"], "copy": batch["copy"], "page_key": page_keys, "keys": keys}
 
 
-def host_templates(pages: DataFrame, min_share: float = MIN_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Per ``host``: its number of rows and the hashes of its template's containers.
+def page_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Per ``copy``, which equal pages of a host share: its number of rows and the hashes of its template's containers.
 
-    Copies of a page count once. A container must be on ``min_share`` of the host's different pages,
-    so a host's list is at most the mean number of containers of a page divided by that share.
+    A container must be on ``min_pages`` different pages of the host; pages with equal text count once.
     """
-    found = cut_lineage(map_batches(pages.select("host", "html"), "host string, page_key long, keys array<long>", _containers))
-    different = found.groupBy("host", "page_key").agg(F.count("*").alias("rows"), F.first("keys").alias("keys"))
-    hosts = different.groupBy("host").agg(F.sum("rows").alias("n_rows"), F.count("*").alias("n_pages"))
-    counts = different.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
-    many = (F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("n_pages"))
-    templates = counts.filter(F.col("n") >= min_pages).join(hosts, "host").filter(many)
-    lists = templates.groupBy("host").agg(F.collect_list("key").alias("templates"))
-    return hosts.join(lists, "host", "left").select("host", "n_rows", "templates")
-
-
-def extract_text(pages: DataFrame, min_share: float = MIN_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+    schema = "host string, copy long, page_key long, keys array<long>"
+    found = cut_lineage(map_batches(pages.select("host", "copy", "html"), schema, _containers))
+    own = F.xxhash64("host", "key").alias("host_key")
+    different = found.groupBy("host", "page_key").agg(F.first("keys").alias("keys"))
+    counts = different.select("host", F.explode("keys").alias("key")).groupBy(own).agg(F.count("*").alias("n"))
+    common = cut_lineage(counts.filter(F.col("n") >= min_pages))
+    copies = found.groupBy("copy").agg(F.count("*").alias("n_rows"), F.first("host").alias("host"), F.first("keys").alias("keys"))
+    holders = copies.select("copy", "host", F.explode("keys").alias("key")).select("copy", "key", own)
+    lists = attach_groups(holders, common, "host_key", "n").groupBy("copy").agg(F.collect_list("key").alias("templates"))
+    return copies.select("copy", "n_rows").join(lists, "copy", "left")
+
+
+def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """The main text of every page.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. The text of
@@ -192,8 +190,8 @@ def extract_text(pages: DataFrame, min_share: float = MIN_SHARE, min_pages: int
     input row gives one row: ``page_id``, ``url``, ``text``, ``n_chars``.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = cut_lineage(host_templates(rows, min_share, min_pages))
+    rows = pages.select("page_id", "url", "html", host.alias("host")).withColumn("copy", F.xxhash64("host", "html"))
+    templates = cut_lineage(page_templates(rows, min_pages))
 
     def texts(batch: pa.RecordBatch) -> dict:
         found = [
@@ -201,7 +199,7 @@ def extract_text(pages: DataFrame, min_share: float = MIN_SHARE, min_pages: int
         ]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": found, "n_chars": [len(t) for t in found]}
 
-    return map_batches(attach_groups(rows, templates, "host", "n_rows"), "page_id long, url string, text string, n_chars long", texts)
+    return map_batches(attach_groups(rows, templates, "copy", "n_rows"), "page_id long, url string, text string, n_chars long", texts)
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

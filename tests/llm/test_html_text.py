@@ -57,6 +57,16 @@ def test_templates_are_found_by_host(spark):
     assert html_text.extract_text(pages.limit(0)).collect() == []
 
 
+def test_templates_do_not_depend_on_the_size_of_a_host(spark):
+    def page(i):
+        notice = "<div>Sale ends soon</div>" if i < 6 else "<div>Rare</div>" if i < 10 else ""
+        return i, f"https://big.example/{i}", f"<article><p>Story {i}</p>{notice}</article>"
+
+    pages = spark.createDataFrame([page(i) for i in range(200)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert got == {i: f"Story {i} Rare" if 6 <= i < 10 else f"Story {i}" for i in range(200)}
+
+
 def test_stored_pages(spark, sf001):
     got = html_text.page_texts(spark, sf001)
     rows = got.join(spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "html"), "page_id").collect()
