@@ -12,8 +12,11 @@ from __future__ import annotations
 import bisect
 import json
 import os
+import re
 import zlib
 from collections import Counter
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +30,58 @@ CAPACITY = 1024
 END_ID = 2
 #: The split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space characters in a row that the fast encoder is not given.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 RANKED_TOGETHER = 20_000
 PIECES = "doc_id long, piece int, start long, length long"
 
 
-def vocabulary(path: str) -> dict[bytes, int]:
-    """The ids of a byte-level BPE file's byte strings, without special tokens."""
+class Vocabulary(NamedTuple):
+    """A byte-level BPE file: the ids of its byte strings, those of added tokens, and the file's text."""
+
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+    definition: str
+
+    def id_type(self, end_id: int) -> np.dtype:
+        """The narrowest type that holds every id; ids travel in it, as they are most of the data."""
+        return np.dtype("<u2" if max(end_id, *self.ranks.values(), *self.added.values()) < 1 << 16 else "<u4")
+
+
+def vocabulary(path: str) -> Vocabulary:
     with open(path, encoding="utf-8") as file:
-        stored = json.load(file)
-    special = {token["content"] for token in stored["added_tokens"]}
+        definition = file.read()
+    stored = json.loads(definition)
+    added = {token["content"]: token["id"] for token in stored["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
-    return {bytes(byte_of[c] for c in s): i for s, i in stored["model"]["vocab"].items() if s not in special}
+    ranks = {bytes(byte_of[c] for c in s): i for s, i in stored["model"]["vocab"].items() if s not in added}
+    return Vocabulary(ranks, added, definition)
+
 
+def encoder(words: Vocabulary) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids.
 
-def id_type(ranks: dict[bytes, int], end_id: int) -> np.dtype:
-    """The narrowest type that holds every id; ids travel in it, as they are most of the data."""
-    return np.dtype("<u2" if max(end_id, *ranks.values()) < 1 << 16 else "<u4")
+    The fast encoder knows no added tokens and fails on very long runs of white space, so texts with
+    either go through the vocabulary's own library.
+    """
+    import tiktoken
+
+    fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=words.ranks, special_tokens={})
+    complete = []
+
+    def encode(text: str) -> np.ndarray:
+        if any(token in text for token in words.added) or len(text) >= LONG_SPACE and LONG_SPACES.search(text):
+            if not complete:
+                from tokenizers import Tokenizer
+
+                complete.append(Tokenizer.from_str(words.definition))
+            return np.array(complete[0].encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast.encode_to_numpy(text, disallowed_special=())
+
+    return encode
 
 
 def piece_rows(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, bytes]]:
@@ -53,20 +90,18 @@ def piece_rows(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, byte
     return [(n, a, b - a, ids[a:b].tobytes()) for n, (a, b) in enumerate(zip(bounds, bounds[1:]))]
 
 
-def tokenized_pieces(docs: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, words: Vocabulary, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """The pieces of every document: its tokens and ``end_id``, cut where they exceed ``capacity``."""
-    kind = id_type(ranks, end_id)
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    kind = words.id_type(end_id)
+    shared = docs.sparkSession.sparkContext.broadcast(words)
     encoders = []
 
     def encode(batch: pa.RecordBatch) -> dict:
-        import tiktoken
-
         if not encoders:
-            encoders.append(tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={}))
+            encoders.append(encoder(shared.value))
         columns: list[list] = [[], [], [], [], []]
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encoders[0].encode_to_numpy(text.as_py() or "", disallowed_special=())
+            ids = encoders[0](text.as_py() or "")
             for row in piece_rows(np.append(ids, end_id).astype(kind), capacity):
                 for column, value in zip(columns, (doc_id, *row)):
                     column.append(value)
@@ -207,9 +242,9 @@ def pack(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY) -> Dat
     ``doc_id``, ``piece``, ``start`` (tokens of its document before it), ``length``, ``ids`` (its tokens),
     ``sequence_id`` and ``offset``, its place in the sequence.
     """
-    ranks = vocabulary(vocabulary_path)
-    kind = id_type(ranks, END_ID)
-    pieces = cut_lineage(tokenized_pieces(docs, ranks, capacity))
+    words = vocabulary(vocabulary_path)
+    kind = words.id_type(END_ID)
+    pieces = cut_lineage(tokenized_pieces(docs, words, capacity))
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = docs.sparkSession.sparkContext.broadcast(sequence_slots(counts, capacity))
 

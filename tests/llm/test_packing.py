@@ -62,7 +62,6 @@ def test_pack_documents(odd_docs, odd_rows, no_docs):
 
     path = packing.default_vocabulary()
     encode = Tokenizer.from_file(path)
-    encode.encode_special_tokens = True
     ids = {i: [*encode.encode(t or "", add_special_tokens=False).ids, 2] for i, t, *_ in odd_rows}
     got = packing.pack(odd_docs, path, 256).collect()
     whole, sequences = defaultdict(int), defaultdict(list)
@@ -91,3 +90,13 @@ def test_checksums_are_those_of_the_ids(spark, sf0001):
     sums = {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in packed}
     got = packing.packed_documents(spark, sf0001).collect()
     assert {(r.doc_id, r.piece): r.ids_crc32 for r in got} == sums and len(got) == len(packed)
+
+
+def test_added_tokens_and_long_white_space():
+    from tokenizers import Tokenizer
+
+    path = packing.default_vocabulary()
+    ours, theirs = packing.encoder(packing.vocabulary(path)), Tokenizer.from_file(path)
+    for text in ("one<|endoftext|> two", "a" + " " * 1_200_000 + "b", "\n" * 99_999 + "c", "plain text"):
+        assert ours(text).tolist() == theirs.encode(text, add_special_tokens=False).ids
+    assert 50256 in ours("one<|endoftext|> two")
