@@ -2,13 +2,14 @@
 
 Elements that hold menus, adverts and the like by their tag or name are left out. A name alone may
 mislead, so an element with an article or with most of the page's text stays. What is left of a
-site's template is found by counting: the text of every container element is hashed, and elements that
+site's template is found by counting: the text of every block element is hashed, and elements that
 recur on many different pages of one host are deleted from all of its pages.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html import unescape
@@ -42,6 +43,11 @@ INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose text may belong to a template.
+BLOCKS = CONTAINERS - MAIN | set("p li dt dd h1 h2 h3 h4 h5 h6 blockquote pre address".split())
+#: Elements that an element's start tag ends, besides a paragraph.
+ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Classes, ids and roles of elements that hold no main text.
 NOISE = set(
     "ad ads adsbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
@@ -87,6 +93,7 @@ def parse(html: str) -> Page:
     holds_main: list[bool] = []
     closed: list[tuple[str, int, int]] = []
     doubtful: list[tuple[int, int]] = []
+    n_open: Counter[str] = Counter()
 
     def add(text: str) -> None:
         _, _, out, _, main = open_elements[-1] if open_elements else ("", 0, False, False, False)
@@ -96,15 +103,27 @@ def parse(html: str) -> Page:
 
     def close() -> None:
         name, start, out, noise, _ = open_elements.pop()
+        n_open[name] -= 1
         around_main = holds_main.pop()
         if holds_main:
             holds_main[-1] |= around_main or name in MAIN and not out and not noise
         if not out and not around_main:
             if noise:
                 doubtful.append((start, len(page.pieces)))
-            if name not in MAIN:
+            if name in BLOCKS:
                 closed.append((name, start, len(page.pieces)))
 
+    def close_within(names: set[str]) -> None:
+        """Close the innermost element of these names, unless a container lies between."""
+        if any(n_open[name] for name in names):
+            for depth, (name, *_) in enumerate(reversed(open_elements), 1):
+                if name in names:
+                    for _ in range(depth):
+                        close()
+                    return
+                if name in CONTAINERS:
+                    return
+
     at = 0
     unclosed: set[str] = set()
     while token := TOKEN.search(html, at):
@@ -122,17 +141,24 @@ def parse(html: str) -> Page:
             else:
                 unclosed.add(name)
             continue
-        if not name or name in INLINE or name in SKIPPED:
+        if not name or name in SKIPPED:
             continue
-        add(" ")
-        if name not in CONTAINERS:
+        if name not in INLINE:
+            add(" ")
+        if name in VOID:
             continue
         if token[1]:
-            if any(name == own for own, *_ in open_elements):
+            if name not in CONTAINERS:
+                close_within({name})
+            elif n_open[name]:
                 while open_elements[-1][0] != name:
                     close()
                 close()
             continue
+        if name not in INLINE:
+            close_within({"p"})
+        if name in ENDED:
+            close_within(ENDED[name])
         names = {w for value in NAMES.findall(token[3]) for w in "".join(value).lower().split()}
         _, _, out, _, main = open_elements[-1] if open_elements else ("", 0, False, False, False)
         out = out or name in LEFT_OUT
@@ -140,6 +166,7 @@ def parse(html: str) -> Page:
         main = main or name in MAIN and not out and not noise
         open_elements.append((name, len(page.pieces), out, noise, main))
         holds_main.append(False)
+        n_open[name] += 1
     if at < len(html):
         add(unescape(html[at:]))
     while open_elements:

@@ -39,6 +39,18 @@ def test_missing_end_tags_do_not_swallow_the_page():
     assert html_text.parse("<p>One<noscript> two<object> three" + "<object>" * 3000).text() == "One two three"
 
 
+def test_noise_on_any_element():
+    page = """<article><p class="notice">Sale<p>A long story <span class="ad">Buy <span>now</span> here</span>goes on
+      <ul><li class=promo>Offer<li>and on</ul><blockquote class="comment"><p>Nice</blockquote><img class="ad"> to its end</article>"""
+    assert html_text.parse(page).text() == "A long story goes on and on to its end"
+
+
+def test_repeated_paragraphs_are_templates(spark):
+    rows = [(i, f"https://a.example/{i}", f"<article><h2>Stay tuned</h2><p>Story {i}<p>Call us</article>") for i in range(9)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {i: f"Story {i}" for i in range(9)}
+
+
 def test_templates_are_found_by_host(spark):
     def page(i, host, body):
         return i, f"https://{host}/{i}?q", f"<body><div class=a>Call us today</div><p>Story {body}</p></body>", "x"
