@@ -142,8 +142,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resampled(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, whole: str | None = "high") -> DataFrame:
-    """``docs`` with each row repeated as often as :func:`mixed` says; rows without an id are left out."""
+    """``docs`` with each row repeated as often as :func:`mixed` says; rows without an id stay once each."""
     copies = mixed(docs, labels, targets, whole).groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
     repeated = docs.join(copies.filter("mix_copies > 0").hint("shuffle_hash"), "doc_id")
     again = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_copy")
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns], again).drop("mix_copy")
+    known = repeated.select(*[F.col(f"`{c}`") for c in docs.columns], again).drop("mix_copy")
+    return known.unionByName(docs.filter(F.col("doc_id").isNull()))

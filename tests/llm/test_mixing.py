@@ -42,3 +42,9 @@ def test_odd_rows(labelled, odd_docs, odd_rows, no_docs):
     assert again.columns == odd_docs.columns
     wanted = mixing.mixed(odd_docs, labels, {"high": 0.2, "low": 0.8}, None).agg(F.sum("copies")).first()[0]
     assert again.count() == wanted > 0
+
+
+def test_rows_without_an_id_stay(spark, labelled):
+    docs = labelled.select("doc_id", "text").limit(50).unionByName(spark.createDataFrame([(None, "a"), (None, "b")], "doc_id long, text string"))
+    got = mixing.resampled(docs, labelled.select("doc_id", "domain")).filter("doc_id IS NULL").collect()
+    assert sorted(r.text for r in got) == ["a", "b"]
