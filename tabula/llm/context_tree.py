@@ -40,6 +40,12 @@ FOUND = "chunk long, slot int, keys binary, counts binary, ids array<long>, lear
 COUNTS = "slot int, part long, keys binary, counts binary, size long, total long"
 SCORES = "doc_id long, learns boolean, n_tokens long, n_known long, n_bytes long, base_score double, score double"
 LOG2 = np.log(2.0)
+TABLED = 1 << 14
+#: Logarithms of the gamma function of a half, or one, and what follows in steps of one.
+LOG_GAMMA = {
+    offset: np.cumsum(np.log(np.concatenate(([first], np.arange(TABLED - 1) + offset))))
+    for offset, first in ((0.5, np.sqrt(np.pi)), (1.0, 1.0))
+}
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -64,20 +70,32 @@ def normalised(text: str | None) -> bytes:
     return b" ".join((text or "").encode().lower().split()) + END
 
 
+def blocks(texts: list[bytes], depth: int) -> Iterator[list[tuple[int, bytes]]]:
+    """Texts by number, each with ``depth`` bytes before it, in blocks; a long text goes on in further parts."""
+    block, size = [], 0
+    for number, text in enumerate(texts):
+        text = END * depth + text
+        for start in range(0, len(text) - depth, BLOCK):
+            block.append((number, text[start : start + BLOCK + depth]))
+            size += len(block[-1][1])
+            if size >= BLOCK:
+                yield block
+                block, size = [], 0
+    if block:
+        yield block
+
+
 def pieces(texts: list[bytes], depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For blocks of positions: each byte below its context, nearest byte first, and the number of its text."""
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + depth
-    data = np.frombuffer(b"".join(END * depth + text for text in texts), np.uint8)
-    stops = np.cumsum(sizes)
-    for start in range(0, len(data), BLOCK):
-        stop = min(start + BLOCK, len(data))
-        owners = np.searchsorted(stops, np.arange(start, stop), side="right")
-        inside = np.arange(start, stop) - (stops - sizes)[owners] >= depth
-        places = np.arange(start, stop)[inside]
-        keys = data[places].astype(np.uint64)
+    for block in blocks(texts, depth):
+        data = np.frombuffer(b"".join(text for _, text in block), np.uint8).astype(np.uint64)
+        sizes = np.fromiter((len(text) for _, text in block), np.int64, len(block))
+        keys = data[depth:].copy()
         for back in range(1, depth + 1):
-            keys |= data[places - back].astype(np.uint64) << np.uint64(8 * (depth + 1 - back))
-        yield keys, owners[inside]
+            keys |= data[depth - back : -back] << np.uint64(8 * (depth + 1 - back))
+        inside = np.ones(len(data), bool)
+        inside[((np.cumsum(sizes) - sizes)[:, None] + np.arange(depth)).ravel()] = False
+        yield keys[inside[depth:]], np.repeat(np.fromiter((number for number, _ in block), np.int64, len(block)), sizes - depth)
 
 
 def words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -86,30 +104,78 @@ def words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for stop, text in enumerate(texts, 1):
         size += len(text)
         if size >= BLOCK or stop == len(texts):
-            block = [[*t[:-1].split(b" "), END] if len(t) > 1 else [END] for t in texts[start:stop]]
-            owners = np.repeat(np.arange(start, stop), [len(b) for b in block])
-            keys = np.fromiter((xxhash.xxh3_64_intdigest(w) for b in block for w in b), np.uint64, len(owners))
-            yield keys, owners
+            numbers = np.arange(start, stop)
+            n_words = [text.count(b" ") + 1 if len(text) > 1 else 0 for text in texts[start:stop]]
+            found = b"".join(texts[start:stop]).split()
+            places = {word: place for place, word in enumerate(dict.fromkeys(found))}
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, places), np.uint64, len(places))
+            keys = hashes[np.fromiter(map(places.__getitem__, found), np.int64, len(found))]
+            ends = np.full(len(numbers), xxhash.xxh3_64_intdigest(END), np.uint64)
+            yield np.concatenate((keys, ends)), np.concatenate((np.repeat(numbers, n_words), numbers))
             start, size = stop, 0
 
 
 def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Different keys in order, with the sums of their counts."""
-    found, where = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(where, np.concatenate(counts), len(found)).astype(np.int64)
+    everything = np.concatenate([np.empty(0, np.uint64), *keys])
+    order = np.argsort(everything)
+    ordered = everything[order]
+    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[: len(ordered)])
+    sums = np.add.reduceat(np.concatenate(counts)[order], starts) if len(starts) else np.empty(0, np.int64)
+    return ordered[starts], sums
+
 
+def different(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, with the number of times that each occurs."""
+    ordered = np.sort(keys)
+    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[: len(ordered)])
+    return ordered[starts], np.diff(starts, append=len(ordered))
 
-def counted(blocks: Iterator[tuple[np.ndarray, np.ndarray]], learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def counted(found: Iterator[tuple[np.ndarray, np.ndarray]], learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different keys of all blocks, with their occurrences in texts to learn from."""
-    keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for block, owners in blocks:
-        taught, times = np.unique(block[learns[owners]], return_counts=True)
-        others = np.unique(block[~learns[owners]])
-        keys += [taught, others]
-        counts += [times, np.zeros(len(others), np.int64)]
+    keys, counts = [], []
+    for block, owners in found:
+        taught = learns[owners]
+        for part, counts_here in ((block[taught], 1), (block[~taught], 0)):
+            some, times = different(part)
+            keys.append(some)
+            counts.append(times * counts_here)
     return merged(keys, counts)
 
 
+class Places:
+    """Finds where keys stand in an array, by tables in which most of them have a cell of their own."""
+
+    def __init__(self, keys: np.ndarray):
+        self.tables: list[tuple[np.uint64, np.uint64, np.ndarray]] = []
+        left, factor = np.arange(len(keys)), 0x9E3779B97F4A7C15
+        with np.errstate(over="ignore"):
+            while len(left):
+                bits = len(left).bit_length() + 3
+                multiplier, shift = np.uint64(factor), np.uint64(64 - bits)
+                cells = keys[left] * multiplier >> shift
+                alone = np.bincount(cells.astype(np.int64), minlength=1 << bits)[cells] == 1
+                table = np.full(1 << bits, -1, np.int32)
+                table[cells[alone]] = left[alone]
+                self.tables.append((multiplier, shift, table))
+                left, factor = left[~alone], factor * 0xD6E8FEB86659FD93 % (1 << 64)
+
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        """Places of ``wanted``, all of which must be among the keys."""
+        out, left = np.empty(0, np.int32), None
+        with np.errstate(over="ignore"):
+            for multiplier, shift, table in self.tables:
+                if left is None:
+                    out = table[wanted * multiplier >> shift]
+                else:
+                    out[left] = table[wanted[left] * multiplier >> shift]
+                left = np.flatnonzero(out < 0) if left is None else left[out[left] < 0]
+                if not len(left):
+                    break
+        return out
+
+
 def slots(keys: np.ndarray, depth: int | None) -> np.ndarray:
     """The group of each key: of contexts by their nearest bytes, or of words where ``depth`` is None."""
     if depth is None:
@@ -119,19 +185,19 @@ def slots(keys: np.ndarray, depth: int | None) -> np.ndarray:
         return ((near * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int64) % SLOTS
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Logarithm of the gamma function for numbers from a half on, by Stirling's series."""
-    small = x < 8
-    low = np.where(small, x, 1.0)
-    passed = np.prod([low + i for i in range(8)], axis=0)
-    y = np.where(small, x + 8, x)
-    series = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - np.where(small, np.log(passed), 0)
+def log_gamma(counts: np.ndarray, offset: float) -> np.ndarray:
+    """Logarithm of the gamma function of counts plus a half or one: from a table, or by Stirling's series."""
+    n = counts.astype(np.int64)
+    out = LOG_GAMMA[offset][np.minimum(n, TABLED - 1)]
+    if (large := n >= TABLED).any():
+        x = n[large] + offset
+        out[large] = (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x**3)
+    return out
 
 
 def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Logarithm of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
+    return log_gamma(zeros, 0.5) + log_gamma(ones, 0.5) - np.log(np.pi) - log_gamma(zeros + ones, 1.0)
 
 
 def own_weight(estimate: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -318,31 +384,29 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = DEPTH) -> DataFram
         else:
             values = here.astype(np.float64)
         answers = [_planes(values[np.searchsorted(union, w)]) for w in wanted]
-        return pa.table({"chunk": asked["chunk"], "slot": asked["slot"], "answers": pa.array(answers, pa.binary())})
+        return pa.table({"chunk": asked["chunk"], "slot": asked["slot"], "keys": asked["keys"], "answers": pa.array(answers, pa.binary())})
 
     part = F.explode(F.expr(f"sequence(0L, {parts - 1}L)")).alias("part")
     answers = (
         keys.select("chunk", "slot", "keys", (F.col("chunk") % parts).alias("part"))
         .groupBy("slot", "part")
         .cogroup(counts.select("slot", part, "keys", "counts").groupBy("slot", "part"))
-        .applyInArrow(answer, "chunk long, slot int, answers binary")
+        .applyInArrow(answer, "chunk long, slot int, keys binary, answers binary")
     )
 
     def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         packed, ids, learnt = chunk["texts"][0].as_py(), chunk["ids"][0].values, chunk["learns"][0].values
         data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
         texts = data.splitlines(keepends=True)
-        values_of = dict(zip(answered["slot"].to_pylist(), answered["answers"].to_pylist()))
-        everyone = np.ones(len(texts), bool)
         out = {"doc_id": ids, "learns": learnt, "n_bytes": np.fromiter(map(len, texts), np.int64, len(texts))}
-        for make, kind in ((lambda: pieces(texts, depth), depth), (lambda: words(texts), None)):
-            keys, _ = counted(make(), everyone)
-            values = np.empty(len(keys))
-            for slot, places in by_slot(keys, kind):
-                values[places] = _numbers(values_of[slot], np.float64)
+        is_word = np.array(answered["slot"]) >= SLOTS
+        for found, kind in ((pieces(texts, depth), depth), (words(texts), None)):
+            own_rows = answered.filter(pa.array(is_word == (kind is None)))
+            places = Places(np.concatenate([_sorted_keys(k) for k in own_rows["keys"].to_pylist()]))
+            values = np.concatenate([_numbers(a, np.float64) for a in own_rows["answers"].to_pylist()])
             sums = np.zeros((3, len(texts)))
-            for block, owners in make():
-                own = values[np.searchsorted(keys, block)]
+            for block, owners in found:
+                own = values[places(block)]
                 if kind is None:
                     sums[0] += np.bincount(owners, minlength=len(texts))
                     sums[1] += np.bincount(owners, own > 0, len(texts))

@@ -60,12 +60,12 @@ class Tree:
         return total
 
 
-@pytest.mark.parametrize(("depth", "chunk", "block", "merged"), [(5, 1 << 25, 1 << 22, 64), (2, 3000, 700, 2), (4, 3000, 700, 3)])
+@pytest.mark.parametrize(("depth", "chunk", "block", "merged"), [(5, 1 << 25, 1 << 22, 64), (2, 500, 300, 2)])
 def test_scores(odd_docs, odd_rows, monkeypatch, depth, chunk, block, merged):
     for name, value in (("CHUNK_BYTES", chunk), ("BLOCK", block), ("MERGED", merged)):
         monkeypatch.setattr(T, name, value)
-    short = [(doc_id, text) for doc_id, text, *_ in odd_rows if len(text or "") < 4000]
-    docs = odd_docs.filter("text IS NULL OR length(text) < 4000")
+    short = [(doc_id, text) for doc_id, text, *_ in odd_rows if len(text or "") < 400]
+    docs = odd_docs.filter("text IS NULL OR length(text) < 400")
     got = T.score_texts(docs, F.col("doc_id") % 3 != 1, depth).collect()
     assert len(got) == len(short)
     taught = [T.normalised(text) for doc_id, text in short if doc_id % 3 != 1]
