@@ -28,7 +28,7 @@ from tabula.llm.common import read_table, stored
 DEPTH = 5
 #: Contexts that share this many bytes, counted back from the predicted one, are weighted together.
 SHARED = 2
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
 #: Positions of a chunk that are looked at together.
 BLOCK = 1 << 20
 #: Groups of contexts; as many groups of words follow them.
