@@ -26,8 +26,8 @@ PARTS = 16
 ENTRIES = 64
 ROUNDS = 2
 #: Vectors whose trees are kept together, and points of a ball that isn't divided.
-BLOCK = 4096
-LEAF = 16
+BLOCK = 8192
+LEAF = 32
 #: What keeps rounding from ruling out an entry that is as near as another.
 SLACK = 1e-9
 TREE = "struct<points:binary,order:binary,balls:binary,radii:binary,sums:binary>"
@@ -142,9 +142,12 @@ def descended(tree: Tree, entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.
             sizes = (last - first)[leaf]
             offsets = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             places = tree.order[np.repeat(first[leaf], sizes) + offsets]
-            squares = ((tree.points[places][:, None] - entries) ** 2).sum(axis=2)
-            squares[~np.repeat(open_entries[leaf], sizes, axis=0)] = np.iinfo(np.int64).max
-            yield places, squares.argmin(axis=1), False
+            kept = np.repeat(np.flatnonzero(leaf), sizes)
+            number = open_entries.sum(axis=1)
+            lists = np.argsort(~open_entries, axis=1, kind="stable")[:, : number[leaf].max()][kept]
+            squares = ((tree.points[places][:, None] - entries[lists]) ** 2).sum(axis=2)
+            squares[np.arange(lists.shape[1]) >= number[kept][:, None]] = np.iinfo(np.int64).max
+            yield places, lists[np.arange(len(kept)), squares.argmin(axis=1)], False
         inner = ~owned & (left >= 0)
         due = np.concatenate((left[inner], right[inner]))
         open_entries = np.concatenate((open_entries[inner], open_entries[inner]))
