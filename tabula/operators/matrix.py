@@ -29,6 +29,9 @@ from tabula.session import cut_lineage
 PAIR = ["left_matrix", "right_matrix", "right_transposed"]
 # Rows of a product join or a dense grid that one task is meant to make.
 ROWS_PER_BLOCK = 20_000_000
+# Two values below this have a product of 64 bits.
+SMALL = 1 << 31
+UNIT = 10**19
 
 
 def check_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -161,6 +164,21 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: list[str], on: list[st
     return blocks.drop("_x", "_y")
 
 
+def _exact_sum_of_products() -> Column:
+    """Sum of ``a * b`` as a 64-bit number, or NULL beyond that range, whatever the partial sums are.
+
+    Products of large values are summed in two parts, the quotient and the remainder by :data:`UNIT`, as 38
+    digits hold a single such product but not the sum of a few. Other products fit 64 bits.
+    """
+    wide = F.col("a").cast("decimal(19,0)") * F.col("b").cast("decimal(19,0)")
+    unit = F.lit(str(UNIT)).cast("decimal(20,0)")
+    rest = wide % unit
+    parts = {"few": F.when(F.col("small"), F.col("a") * F.col("b")), "high": F.when(~F.col("small"), (wide - rest) / unit), "low": F.when(~F.col("small"), rest)}
+    few, high, low = (F.coalesce(F.sum(part.cast("decimal(20,0)")), F.lit(0)) for part in parts.values())
+    large = F.try_add(F.try_multiply(high.cast("decimal(38,0)"), unit), low.cast("decimal(38,0)"))
+    return F.try_add(large, few.cast("decimal(38,0)")).try_cast("bigint")
+
+
 def sparse_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Sum of ``left.value * right.value`` per ``(keys, left.row_id, right.row_id)``.
 
@@ -170,10 +188,9 @@ def sparse_product(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     """
     l = left.select(*keys, F.col("row_id").alias("i"), F.col("col_id").alias("k"), F.col("value").alias("a"))
     r = right.select(*keys, F.col("row_id").alias("j"), F.col("col_id").alias("k"), F.col("value").alias("b"))
-    # Partial sums may leave the 64-bit range; only the finished cell has to be inside it.
-    wide = F.col("a").cast("decimal(19,0)") * F.col("b").cast("decimal(19,0)")
-    pairs = blocked_join(l, r, keys, [*keys, "k"]).select(*keys, "i", "j", wide.alias("p"))
-    summed = pairs.groupBy(*keys, "i", "j").agg(F.try_sum("p").try_cast("bigint").alias("value"))
+    small = (F.col("a") > -SMALL) & (F.col("a") < SMALL) & (F.col("b") > -SMALL) & (F.col("b") < SMALL)
+    pairs = blocked_join(l, r, keys, [*keys, "k"]).select(*keys, "i", "j", "a", "b", small.alias("small"))
+    summed = pairs.groupBy(*keys, "i", "j").agg(_exact_sum_of_products().alias("value"))
     return summed.select(
         *keys,
         F.col("i").alias("row_id"),

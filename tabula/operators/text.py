@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabula.functions.tokens import tokens
+from tabula.session import cut_lineage
 
 # Largest number of words whose count can reach a thousandth / two-thousandth of all tokens.
 HEAVY_HITTER_SHARE = 1000
@@ -216,3 +217,47 @@ def approx_top_words(lines: DataFrame, text_col: str = "line") -> DataFrame:
     return counted.filter(F.col("cnt") * HEAVY_HITTER_SHARE >= F.col("n")).select(
         "word", F.col("cnt").cast("double").alias("est_cnt")
     )
+
+
+def neighbours(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """``(first, second)``: every token with the one after it on the same line."""
+    # Exploding an array of one token array makes the tokens a column, so each line is split once.
+    found = lines.select(F.explode(F.array(tokens(text_col))).alias("t")).filter(F.size("t") > 1)
+    following = F.arrays_zip(
+        F.slice("t", F.lit(1), F.size("t") - 1).alias("first"), F.slice("t", F.lit(2), F.size("t") - 1).alias("second")
+    )
+    return found.select(F.inline(following).alias("first", "second"))
+
+
+def phrases(lines: DataFrame, min_count: int = 5, min_lift: int = 10, text_col: str = "line") -> DataFrame:
+    """``(first, second, cnt, lift)``: neighbouring tokens that meet far more often than by chance.
+
+    ``lift`` is the pair's count over the count expected from how often either token stands in its place.
+    Pairs need ``min_count`` occurrences and a lift of ``min_lift``, which is decided in whole numbers.
+    Rare pairs leave before both joins, but count for the frequencies of their tokens.
+    """
+    pairs = cut_lineage(neighbours(lines, text_col).groupBy("first", "second").agg(F.count(F.lit(1)).alias("cnt")))
+    total = pairs.agg(F.sum("cnt")).first()[0] or 0
+    starts = pairs.groupBy("first").agg(F.sum("cnt").alias("starts"))
+    ends = pairs.groupBy("second").agg(F.sum("cnt").alias("ends"))
+    wide = lambda name: F.col(name).cast("decimal(18,0)")
+    counted = pairs.filter(F.col("cnt") >= min_count).join(starts, "first").join(ends, "second")
+    often = wide("cnt") * F.lit(total).cast("decimal(18,0)") >= wide("starts") * wide("ends") * F.lit(min_lift)
+    lift = F.col("cnt").cast("double") * F.lit(total) / (F.col("starts").cast("double") * F.col("ends"))
+    return counted.filter(often).select("first", "second", "cnt", lift.alias("lift"))
+
+
+def keywords(lines: DataFrame, group: str = "file_path", top: int = 10, text_col: str = "line") -> DataFrame:
+    """``(group, rank, word, tf, files, score)``: the ``top`` words that set each group's text apart.
+
+    ``score`` is the word's count in the group times the logarithm of the share of groups that have it,
+    turned over and rounded to 6 decimals; words of all groups are left out. Of equal scores the word whose
+    bytes come first wins.
+    """
+    counts = cut_lineage(word_count_by(lines, [group], text_col))
+    n_groups = counts.select(group).distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).filter(F.col("files") < n_groups)
+    score = F.round(F.col("cnt") * F.log(F.lit(float(n_groups)) / F.col("files")), 6)
+    best = Window.partitionBy(group).orderBy(F.desc("score"), "word")
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    return ranked.filter(F.col("rank") <= top).select(group, "rank", "word", F.col("cnt").alias("tf"), "files", "score")

@@ -87,6 +87,16 @@ def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sort_by_key(T.word_count(_lines(spark, tables_dir)), "word").select("pos", "word", "cnt")
 
 
+def phrase_finder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(first, second, cnt, lift)``: fixed phrases of two words."""
+    return T.phrases(_lines(spark, tables_dir))
+
+
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_path, rank, word, tf, files, score)``: the ten most characteristic words of each file."""
+    return T.keywords(_lines(spark, tables_dir))
+
+
 def write_counts(counts: DataFrame, path: str) -> None:
     """Write ``(cnt, word)`` ordered by word bytes as a SequenceFile of (IntWritable, Text)."""
     seq.write_sequence_file(counts.orderBy("word"), path, "cnt", "word", "int", "text")
@@ -185,3 +195,32 @@ SORT_BY_KEY_SQL = TOKENS_SQL + """
 , wc AS (SELECT word, COUNT(*) AS cnt FROM tok GROUP BY word)
 SELECT row_number() OVER (ORDER BY word) - 1 AS pos, word, cnt FROM wc
 """
+
+PHRASE_FINDER_SQL = r"""
+WITH toks AS (
+  SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM text_lines
+), pair AS (
+  SELECT unnest(t[:-2]) AS first, unnest(t[2:]) AS second FROM toks WHERE len(t) > 1
+), c AS (
+  SELECT first, second, COUNT(*) AS cnt FROM pair GROUP BY ALL
+), m AS (
+  SELECT *, SUM(cnt) OVER () AS p, SUM(cnt) OVER (PARTITION BY first) AS f, SUM(cnt) OVER (PARTITION BY second) AS s FROM c
+)
+SELECT first, second, cnt, CAST(cnt AS DOUBLE) * p / (CAST(f AS DOUBLE) * s) AS lift
+FROM m WHERE cnt >= 5 AND cnt * p >= 10 * f * s
+"""
+
+FILE_KEYWORDS_SQL = TOKENS_SQL + """
+, wc AS (
+  SELECT file_path, word, COUNT(*) AS tf FROM tok GROUP BY ALL
+), spread AS (
+  SELECT word, COUNT(*) AS files FROM wc GROUP BY word
+), scored AS (
+  SELECT file_path, word, tf, files,
+         round(tf * ln(CAST((SELECT COUNT(DISTINCT file_path) FROM wc) AS DOUBLE) / files), 6) AS score
+  FROM wc JOIN spread USING (word) WHERE files < (SELECT COUNT(DISTINCT file_path) FROM wc)
+)
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, tf, files, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -12,6 +12,7 @@ SCHEMAS = {
     "right_transposed BOOLEAN, requested_at TIMESTAMP",
     "students": "id BIGINT, name STRING, age INT",
     "staff": "staff_id BIGINT, name STRING, dept STRING, salary STRING, hired_at TIMESTAMP",
+    "partial_counts": "partial_id BIGINT, corpus STRING, shard_no INT, word STRING, cnt BIGINT",
 }
 
 

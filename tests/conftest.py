@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["text_files", "text_lines", "matrix_lines", "product_requests", "students", "staff"]
+TABLES = ["text_files", "text_lines", "matrix_lines", "product_requests", "students", "staff", "partial_counts", "orders", "lineitem"]
 
 
 def data_root() -> str:
