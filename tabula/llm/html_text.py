@@ -1,9 +1,10 @@
 """Main text of web pages, without the templates of their sites.
 
-Elements that hold menus, adverts and the like by their tag or name are left out. A name alone may
-mislead, so an element with an article or with most of the page's text stays. What is left of a
-site's template is found by counting: the text of every block element is hashed, and elements that
-recur on many different pages of one host are deleted from all of its pages.
+Elements that hold menus, adverts and the like by their tag or name are left out. Most names alone may
+mislead, so an element with an article or with most of the page's text stays; adverts and reader comments
+never do. What is left of a site's template is found by counting: the text of every block element is hashed,
+and elements that recur on many different pages of one host are deleted from all of its pages. Inside an
+article only containers count, as its sentences, headings and list items may well recur.
 """
 
 from __future__ import annotations
@@ -48,17 +49,23 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 BLOCKS = CONTAINERS - MAIN | set("p li dt dd h1 h2 h3 h4 h5 h6 blockquote pre address".split())
 #: Elements that an element's start tag ends, besides a paragraph.
 ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Classes, ids and roles of elements that hold no main text.
+#: Classes, ids and roles of adverts and reader comments, which are left out however long they are.
+UNWANTED = set(
+    "ad ads adsbox advert adverts advertisement advertising comment comments disqus respond sponsor sponsored "
+    "ad-container ad-slot ad-wrapper comment-body comment-list comment-respond comments-area".split()
+)
+#: Those of other elements that hold no main text.
 NOISE = set(
-    "ad ads adsbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup "
-    "promo related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget "
-    "ad-container ad-slot ad-wrapper breadcrumb-trail comment-body comment-list comment-respond comments-area cookie-banner "
-    "cookie-bar cookie-consent cookie-notice main-menu main-navigation nav-menu newsletter-signup post-navigation related-articles "
-    "related-posts search-form share-buttons sharing-buttons site-footer site-navigation social-links social-share widget-area".split()
+    "banner breadcrumb breadcrumbs consent cookie cookies footer gdpr menu modal nav navbar navigation newsletter notice notices "
+    "pagination popup promo related search share sharing sidebar signup social subscribe toolbar widget "
+    "breadcrumb-trail cookie-banner cookie-bar cookie-consent cookie-notice main-menu main-navigation nav-menu newsletter-signup "
+    "post-navigation related-articles related-posts search-form share-buttons sharing-buttons site-footer site-navigation "
+    "social-links social-share widget-area".split()
 )
-#: The same, outside of articles.
+#: The same as the latter, outside of articles.
 HEADERS = {"header", "site-header", "masthead"}
+HASH_PRIME = (1 << 89) - 1
+HASH_BASE = 0x9E3779B97F4A7C15F39CC0
 
 
 @dataclass
@@ -70,63 +77,101 @@ class Page:
     containers: list[tuple[int, int, int]] = field(default_factory=list)
 
     def text(self, templates: set[int] | frozenset[int] = frozenset()) -> str:
-        gone = bytearray(len(self.pieces))
+        edges = [0] * (len(self.pieces) + 1)
         for start, end, key in self.containers:
             if key in templates:
-                gone[start:end] = b"\1" * (end - start)
+                edges[start] += 1
+                edges[end] -= 1
+        gone = accumulate(edges)
         chosen = self.main if any(m and p.strip() for m, p in zip(self.main, self.pieces)) else [True] * len(self.pieces)
         return " ".join("".join(" " if g else p for p, m, g in zip(self.pieces, chosen, gone) if m).split())
 
 
-def _without_noise(page: Page, doubtful: list[tuple[int, int]]) -> None:
-    """Blank the ranges of pieces that names call noise, but for those with most of the page's text."""
+@dataclass
+class Element:
+    """An open element: its first piece, and whether it is left out, noise by its name, unwanted, or in the main text."""
+
+    name: str
+    start: int
+    out: bool = False
+    noise: bool = False
+    unwanted: bool = False
+    main: bool = False
+    starts_main: bool = False
+    holds_main: bool = False
+
+
+def _without_noise(page: Page, noise: list[tuple[int, int, bool]]) -> None:
+    """Blank the ranges of pieces that names call noise; the last value is true for those that most of the text saves."""
     sizes = [0, *accumulate(sum(map(len, piece.split())) for piece in page.pieces)]
-    for start, end in doubtful:
-        if 2 * (sizes[end] - sizes[start]) <= sizes[-1]:
-            page.pieces[start:end] = [" "] * (end - start)
+    edges = [0] * (len(page.pieces) + 1)
+    for start, end, may_stay in noise:
+        if not may_stay or 2 * (sizes[end] - sizes[start]) <= sizes[-1]:
+            edges[start] += 1
+            edges[end] -= 1
+    page.pieces[:] = [" " if blank else piece for piece, blank in zip(page.pieces, accumulate(edges))]
+
+
+def _hashed_ranges(pieces: list[str], ranges: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
+    """Each range of pieces that has text, with a hash of its element's name and text, in constant time for each."""
+    sums, powers, filled = [0], [1], [0]
+    for piece in pieces:
+        if words := piece.split():
+            own = int.from_bytes(blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=8).digest(), "little")
+            sums.append((sums[-1] * HASH_BASE + own + 1) % HASH_PRIME)
+            powers.append(powers[-1] * HASH_BASE % HASH_PRIME)
+        filled.append(len(sums) - 1)
+    out = []
+    for name, start, end in ranges:
+        first, last = filled[start], filled[end]
+        if last > first:
+            text = (sums[last] - sums[first] * powers[last - first]) % HASH_PRIME
+            key = blake2b(f"{name} {text}".encode(), digest_size=8).digest()
+            out.append((start, end, int.from_bytes(key, "little", signed=True)))
+    return out
 
 
 def parse(html: str) -> Page:
     """Read a page that may have unclosed or misplaced tags."""
     page = Page()
-    open_elements: list[tuple[str, int, bool, bool, bool]] = []  # name, first piece, left out, noise by name, in the main text
-    holds_main: list[bool] = []
+    body = Element("", 0)
+    open_elements: list[Element] = []
     closed: list[tuple[str, int, int]] = []
-    doubtful: list[tuple[int, int]] = []
+    noise: list[tuple[int, int, bool]] = []
     n_open: Counter[str] = Counter()
+    since_container: list[Counter[str]] = [Counter()]
 
     def add(text: str) -> None:
-        _, _, out, _, main = open_elements[-1] if open_elements else ("", 0, False, False, False)
-        if not out:
+        around = open_elements[-1] if open_elements else body
+        if not around.out:
             page.pieces.append(text)
-            page.main.append(main)
+            page.main.append(around.main)
 
     def close() -> None:
-        name, start, out, noise, _ = open_elements.pop()
-        n_open[name] -= 1
-        around_main = holds_main.pop()
-        if holds_main:
-            holds_main[-1] |= around_main or name in MAIN and not out and not noise
-        if not out and not around_main:
-            if noise:
-                doubtful.append((start, len(page.pieces)))
-            if name in BLOCKS:
-                closed.append((name, start, len(page.pieces)))
+        last = open_elements.pop()
+        n_open[last.name] -= 1
+        n_open["unwanted"] -= last.unwanted
+        if last.name in CONTAINERS:
+            since_container.pop()
+        since_container[-1][last.name] -= 1
+        (open_elements[-1] if open_elements else body).holds_main |= last.holds_main or last.starts_main
+        if not last.out and not last.holds_main:
+            if last.noise or last.unwanted:
+                noise.append((last.start, len(page.pieces), not last.unwanted))
+            if last.name in (CONTAINERS if last.main else BLOCKS) - MAIN:
+                closed.append((last.name, last.start, len(page.pieces)))
 
     def close_within(names: set[str]) -> None:
         """Close the innermost element of these names, unless a container lies between."""
-        if any(n_open[name] for name in names):
-            for depth, (name, *_) in enumerate(reversed(open_elements), 1):
-                if name in names:
-                    for _ in range(depth):
-                        close()
-                    return
-                if name in CONTAINERS:
-                    return
+        if any(since_container[-1][name] for name in names):
+            while open_elements[-1].name not in names:
+                close()
+            close()
 
     at = 0
     unclosed: set[str] = set()
-    while token := TOKEN.search(html, at):
+    last_end = html.rfind(">")
+    while at <= last_end and (token := TOKEN.search(html, at)):
         if token.start() > at:
             add(unescape(html[at : token.start()]))
         at = token.end()
@@ -151,7 +196,7 @@ def parse(html: str) -> Page:
             if name not in CONTAINERS:
                 close_within({name})
             elif n_open[name]:
-                while open_elements[-1][0] != name:
+                while open_elements[-1].name != name:
                     close()
                 close()
             continue
@@ -160,23 +205,26 @@ def parse(html: str) -> Page:
         if name in ENDED:
             close_within(ENDED[name])
         names = {w for value in NAMES.findall(token[3]) for w in "".join(value).lower().split()}
-        _, _, out, _, main = open_elements[-1] if open_elements else ("", 0, False, False, False)
-        out = out or name in LEFT_OUT
-        noise = name == "form" or not names.isdisjoint(NOISE) or not main and (name == "header" or not names.isdisjoint(HEADERS))
-        main = main or name in MAIN and not out and not noise
-        open_elements.append((name, len(page.pieces), out, noise, main))
-        holds_main.append(False)
+        around = open_elements[-1] if open_elements else body
+        own = Element(name, len(page.pieces), around.out or name in LEFT_OUT, main=around.main)
+        own.unwanted = not names.isdisjoint(UNWANTED)
+        own.noise = name == "form" or not names.isdisjoint(NOISE) or not own.main and (name == "header" or not names.isdisjoint(HEADERS))
+        # Comments may be articles of their own.
+        in_comments = name == "article" and n_open["unwanted"]
+        own.starts_main = name in MAIN and not (own.out or own.noise or own.unwanted or in_comments)
+        own.main |= own.starts_main
+        open_elements.append(own)
         n_open[name] += 1
+        n_open["unwanted"] += own.unwanted
+        since_container[-1][name] += 1
+        if name in CONTAINERS:
+            since_container.append(Counter())
     if at < len(html):
-        add(unescape(html[at:]))
+        add(unescape(html[at:].partition("<!--")[0]))
     while open_elements:
         close()
-    _without_noise(page, doubtful)
-    for name, start, end in closed:
-        text = " ".join("".join(page.pieces[start:end]).split())
-        if text:
-            key = blake2b(f"{name} {text}".encode("utf-8", "replace"), digest_size=8).digest()
-            page.containers.append((start, end, int.from_bytes(key, "little", signed=True)))
+    _without_noise(page, noise)
+    page.containers = _hashed_ranges(page.pieces, closed)
     return page
 
 

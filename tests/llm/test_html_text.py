@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 from tabula.llm import html_text
+from tests.conftest import data_root
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><ul><li>Home<li>News</ul></nav><div class="cookie-notice">We use cookies</div>
@@ -45,10 +48,36 @@ def test_noise_on_any_element():
     assert html_text.parse(page).text() == "A long story goes on and on to its end"
 
 
-def test_repeated_paragraphs_are_templates(spark):
-    rows = [(i, f"https://a.example/{i}", f"<article><h2>Stay tuned</h2><p>Story {i}<p>Call us</article>") for i in range(9)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {i: f"Story {i}" for i in range(9)}
+def test_adverts_and_comments_go_however_long(spark):
+    comment = "<p>" + "I disagree with all of it. " * 20
+    for page in (
+        f'<article><p>Story<div class="comments">{comment}</div></article>',
+        f'<p>Story<section id="comments">{comment}<article>{comment}</article></section>',
+        f'<p>Story<div class="ad">{comment}</div>',
+    ):
+        assert html_text.parse(page).text() == "Story"
+
+
+def test_repeated_sentences_stay_in_articles_only(spark):
+    def page(i):
+        recipe = f"<article><h1>Soup {i}</h1><h2>Ingredients</h2><ul><li>salt<li>leek {i}</ul><p>Serve warm.</article>"
+        return i, f"https://a.example/{i}", f"{recipe}<p>Call us"
+
+    pages = spark.createDataFrame([page(i) for i in range(9)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert got == {i: f"Soup {i} Ingredients salt leek {i} Serve warm." for i in range(9)}
+    plain = pages.selectExpr("page_id", "url", "concat('<p>Story ', page_id, '<p>Call us') AS html")
+    assert {r.text for r in html_text.extract_text(plain).collect()} == {f"Story {i}" for i in range(9)}
+
+
+def test_very_many_open_tags_take_seconds():
+    n = 100_000
+    began = time.monotonic()
+    assert html_text.parse("a <b " * n).text().startswith("a <b a")
+    assert html_text.parse("<div>x" * n).text() == " ".join(["x"] * n)
+    assert html_text.parse("<p><div>" + "<i>y</p>" * n).text() == " ".join(["y"] * n)
+    assert html_text.parse('<div class="ad">x' * n).text({1}) == ""
+    assert time.monotonic() - began < 60
 
 
 def test_templates_are_found_by_host(spark):
@@ -79,9 +108,10 @@ def test_templates_do_not_depend_on_the_size_of_a_host(spark):
     assert got == {i: f"Story {i} Rare" if 6 <= i < 10 else f"Story {i}" for i in range(200)}
 
 
-def test_stored_pages(spark, sf001):
-    got = html_text.page_texts(spark, sf001)
-    rows = got.join(spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "html"), "page_id").collect()
+def test_stored_pages(spark):
+    tables = f"{data_root()}/sf0.1"
+    got = html_text.page_texts(spark, tables)
+    rows = got.join(spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "html"), "page_id").collect()
     assert all(r.n_chars == len(r.text) for r in rows) and rows
     for r in rows:
         article = r.html.split("<article>")[1].split("</article>")[0]
