@@ -7,6 +7,8 @@ appends them. Findings are joined back to every document or path that holds the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ RULES = (
     ("private_key", 1, r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----", 0, 1),
 )
 BASE_KINDS = ("assign", "access", "hex")
+LISTED = 500
 LEDGER = "blob_id binary, kind string, version int, spans array<struct<start:int,stop:int>>"
 
 
@@ -34,40 +37,43 @@ def spans_of(text: Column, pattern: str, group: int, least: int) -> Column:
     """Where ``pattern`` matches ``text``: leftmost, not overlapping, in code points, end exclusive.
 
     The pieces between matches and the matches themselves add up to the text, so their lengths give
-    the positions.
+    the positions. Adding a span copies those before it, so they are gathered in lists of
+    :data:`LISTED`, which a text with very many matches needs.
     """
     lengths = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    found = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), lengths.alias("length"), sizes.alias("size")),
-        F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,stop:int,size:int>>)").alias("spans")),
-        lambda done, x: F.struct(
-            (done.at + x.gap + F.coalesce(x.length, F.lit(0))).alias("at"),
-            F.when(x.length.isNull(), done.spans)
-            .otherwise(
-                F.concat(
-                    done.spans,
-                    F.array(
-                        F.struct(
-                            (done.at + x.gap).alias("start"),
-                            (done.at + x.gap + x.length).alias("stop"),
-                            x["size"].alias("size"),
-                        )
-                    ),
-                )
-            )
-            .alias("spans"),
-        ),
-        lambda done: done.spans,
-    )
+    pieces = F.arrays_zip(gaps.alias("gap"), lengths.alias("length"), sizes.alias("size"))
+    span = "struct<start:int,stop:int,size:int>"
+
+    def further(done: Column, x: Column) -> Column:
+        start = done.at + x.gap
+        found = F.struct(start.alias("start"), (start + x.length).alias("stop"), x["size"].alias("size"))
+        spans = F.when(x.length.isNull(), done.spans).otherwise(F.concat(done.spans, F.array(found)))
+        return F.struct((start + F.coalesce(x.length, F.lit(0))).alias("at"), spans.alias("spans"))
+
+    def listed(all_pieces: Column) -> Column:
+        def step(done: Column, number: Column) -> Column:
+            none = F.expr(f"CAST(array() AS array<{span}>)").alias("spans")
+            part = F.aggregate(F.slice(all_pieces, number * LISTED + 1, LISTED), F.struct(done.at.alias("at"), none), further)
+            return _with(part, lambda p: F.struct(p.at.alias("at"), F.concat(done.lists, F.array(p.spans)).alias("lists")))
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(all_pieces) - 1) / LISTED).cast("int"))
+        none = F.expr(f"CAST(array() AS array<array<{span}>>)").alias("lists")
+        return F.aggregate(numbers, F.struct(F.lit(0).alias("at"), none), step, lambda done: F.flatten(done.lists))
+
     kept = F.transform(
-        F.filter(found, lambda s: s["size"] >= least),
+        F.filter(_with(pieces, listed), lambda s: s["size"] >= least),
         lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop")),
     )
     return F.when(text.rlike(pattern), kept).otherwise(F.expr("CAST(array() AS array<struct<start:int,stop:int>>)"))
 
 
+def _with(value: Column, make: Callable[[Column], Column]) -> Column:
+    """``make`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), make), F.lit(0))
+
+
 def scan_blobs(versions: DataFrame, paths: DataFrame, ledger_path: str, rules: tuple = RULES) -> DataFrame:
     """Scan what ``ledger_path`` lacks, append it there, and return the ledger.
 
