@@ -145,32 +145,31 @@ def counted(found: Iterator[tuple[np.ndarray, np.ndarray]], learns: np.ndarray)
 
 
 class Places:
-    """Finds where keys stand in an array, by tables in which most of them have a cell of their own."""
+    """Finds where keys stand in an array, by small tables in which most of them have a cell to themselves."""
 
     def __init__(self, keys: np.ndarray):
+        self.keys = keys
         self.tables: list[tuple[np.uint64, np.uint64, np.ndarray]] = []
-        left, factor = np.arange(len(keys)), 0x9E3779B97F4A7C15
+        left, factor = np.arange(len(keys), dtype=np.int32), 0x9E3779B97F4A7C15
         with np.errstate(over="ignore"):
             while len(left):
-                bits = len(left).bit_length() + 3
+                bits = len(left).bit_length() + 1
                 multiplier, shift = np.uint64(factor), np.uint64(64 - bits)
                 cells = keys[left] * multiplier >> shift
-                alone = np.bincount(cells.astype(np.int64), minlength=1 << bits)[cells] == 1
-                table = np.full(1 << bits, -1, np.int32)
-                table[cells[alone]] = left[alone]
+                table = np.zeros(1 << bits, np.int32)
+                table[cells] = left
                 self.tables.append((multiplier, shift, table))
-                left, factor = left[~alone], factor * 0xD6E8FEB86659FD93 % (1 << 64)
+                left, factor = left[table[cells] != left], factor * 0xD6E8FEB86659FD93 % (1 << 64)
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
         """Places of ``wanted``, all of which must be among the keys."""
-        out, left = np.empty(0, np.int32), None
+        out, left = np.zeros(len(wanted), np.int32), np.arange(len(wanted), dtype=np.int32)
         with np.errstate(over="ignore"):
             for multiplier, shift, table in self.tables:
-                if left is None:
-                    out = table[wanted * multiplier >> shift]
-                else:
-                    out[left] = table[wanted[left] * multiplier >> shift]
-                left = np.flatnonzero(out < 0) if left is None else left[out[left] < 0]
+                here = wanted[left]
+                found = table[here * multiplier >> shift]
+                out[left] = found
+                left = left[self.keys[found] != here]
                 if not len(left):
                     break
         return out
@@ -305,6 +304,7 @@ def chunked(docs: DataFrame, depth: int) -> DataFrame:
                 if size >= CHUNK_BYTES:
                     yield rows(ids, learns, texts)
                     ids, learns, texts, size = [], [], [], 0
+                    pa.default_memory_pool().release_unused()
         if texts:
             yield rows(ids, learns, texts)
 
@@ -395,6 +395,7 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = DEPTH) -> DataFram
     )
 
     def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         packed, ids, learnt = chunk["texts"][0].as_py(), chunk["ids"][0].values, chunk["learns"][0].values
         data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
         texts = data.splitlines(keepends=True)
