@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabula.operators import text as T
 from tabula.operators.order import sort_by_key as _sort_by_key
+from tabula.operators.spelling import spelling_variants as _variants
 from tabula.plans.tables import table
 from tabula.session import fresh_dir
 from tabula.sources import sequence as seq
@@ -97,6 +98,11 @@ def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.keywords(_lines(spark, tables_dir))
 
 
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, cnt, variant, variant_cnt, distance)``: rarer spellings of the corpus's frequent words."""
+    return _variants(T.word_count(_lines(spark, tables_dir)))
+
+
 def write_counts(counts: DataFrame, path: str) -> None:
     """Write ``(cnt, word)`` ordered by word bytes as a SequenceFile of (IntWritable, Text)."""
     seq.write_sequence_file(counts.orderBy("word"), path, "cnt", "word", "int", "text")
