@@ -30,7 +30,7 @@ DEPTH = 5
 SHARED = 2
 CHUNK_BYTES = 16 << 20
 #: Positions of a chunk that are looked at together.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: Groups of contexts; as many groups of words follow them.
 SLOTS = 256
 #: Chunks whose counts are merged, or answered, in one task.
