@@ -1,16 +1,18 @@
-"""Removal of repeated runs of lines, by the ranks with which prefix doubling builds a suffix array.
+"""Removal of repeated runs of lines, by the ranks of a suffix array over line ids.
 
-Every document is a sequence of line ids. Prefix doubling names the run of 1, 2, 4, 8 ... lines that
-follows each line: a run's name joins the names of its halves. Two such names, overlapping, tell
-suffixes apart at any length. Suffixes that agree over the shortest run worth removing form an interval
-of the suffix array whose common prefix is at least that run; the interval's first suffix stays, and
-the run is deleted at the others. Together these runs cover the longest repeated ones.
+Every document is a sequence of line ids. Prefix doubling ranks all suffixes of the corpus by their first
+1, 2, 4, 8 ... lines: the rank for twice the length follows from the pair of ranks at a line and at the
+line where its first half ends. A round of doubling is a shuffle. Each task asks once for the rank of every
+pair that it holds, however often it has it, so that no line is too frequent; and only runs that are still
+tied with others are carried on.
 
-Names are hashes, which need no global sort, so a round of doubling stays within a document and only
-the final names are brought together.
+Suffixes of equal rank form an interval of the suffix array, whose common prefix has at least the ranked
+length. Two overlapping ranks tell the interval for any length between. The first run of an interval stays and
+the others are deleted, where runs have enough characters. The shortest such runs cover all longer ones, up to
+the longest repeated run, so doubling ends at the length of the shortest ones.
 
-A single line that is shorter than such a run may recur by chance, so it has to be in several documents
-to be deleted; its first copy stays too.
+A single line that is shorter than such a run may recur by chance, or because code and lists are made of such
+lines. So it has to be a sentence, and to be in several documents, to be deleted; its first copy stays too.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.common import read_table
+from tabula.llm.common import read_table, stored
 from tabula.llm.repeats import (
     PACKED,
     bucket_count,
@@ -40,12 +43,16 @@ from tabula.llm.repeats import (
 MIN_CHARS = 50
 #: Documents that must have a shorter line before its later copies are deleted.
 MIN_DOCS = 3
-MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
-
-
-def _joined_names(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first ^ (first >> np.uint64(29))) * MULTIPLIERS + second[:, ::-1]
-    return (mixed ^ (mixed >> np.uint64(32))) * MULTIPLIERS[::-1]
+#: Words that a shorter line must have, and how it must end, to count as a sentence.
+MIN_WORDS = 2
+SENTENCE_ENDS = (".", "!", "?", "\u2026")
+#: Odd numbers that spread pairs of ranks over the buckets in which equal pairs meet.
+SPREAD = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
+#: Runs of one batch of documents that are still tied: keys for the ranks of their lines, and where runs start and stop
+#: among these; then the runs that this round has settled.
+ROUND = "home long, keys binary, starts binary, stops binary, docs binary, places binary, done_keys binary, done_docs binary, done_places binary"
+ASKED = "bucket long, home long, keys binary, several binary"
+RANKED = "home long, bucket long, ranks binary"
 
 
 def filled_lines(text: str | None) -> tuple[list[str], np.ndarray]:
@@ -70,26 +77,173 @@ def shortest_runs(lines: list[str], min_chars: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate((starts, first)), np.concatenate((stops, last)), np.concatenate((2 * starts, 2 * last + 1))
 
 
-def run_names(lines: list[str], starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Names of runs: equal runs of lines have equal names."""
-    names = np.frombuffer(b"".join(xxhash.xxh3_128_digest(line) for line in lines), np.uint64).reshape(-1, 2)
-    lengths = stops - starts
-    out, length = np.empty((len(starts), 2), np.uint64), 1
-    with np.errstate(over="ignore"):
-        while length <= lengths.max(initial=0):
-            now = np.flatnonzero((lengths >= length) & (lengths < 2 * length))
-            halves = _joined_names(names[starts[now]], names[stops[now] - length])
-            out[now] = halves + lengths[now, None].astype(np.uint64)
-            names = _joined_names(names[: max(0, len(names) - length)], names[length:])
-            length *= 2
-    return out
+class Runs:
+    """Runs of lines: where they start and stop among a batch's lines, their documents and their numbers there."""
+
+    def __init__(self, starts: np.ndarray, stops: np.ndarray, docs: np.ndarray, places: np.ndarray):
+        self.starts, self.stops, self.docs, self.places = starts, stops, docs, places
+
+    def __getitem__(self, chosen: np.ndarray) -> Runs:
+        return Runs(self.starts[chosen], self.stops[chosen], self.docs[chosen], self.places[chosen])
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A key for each pair of numbers; different pairs have different keys."""
+    return np.stack((first * SPREAD[0] + second * SPREAD[1], second), axis=1)
+
+
+def _round_row(home: int, keys: np.ndarray, length: int, tied: Runs, done_keys: np.ndarray, done: Runs) -> pa.Table:
+    """A :data:`ROUND` row with the keys that tied runs need: those of all runs of ``length`` lines inside them."""
+    edges = np.zeros(len(keys) + 1, np.int64)
+    np.add.at(edges, tied.starts, 1)
+    np.add.at(edges, tied.stops - length + 1, -1)
+    needed = np.cumsum(edges)[:-1] > 0
+    moved = np.cumsum(needed) - 1
+    starts = moved[tied.starts]
+    parts = (keys[needed], starts, starts + tied.stops - tied.starts, tied.docs, tied.places, done_keys, done.docs, done.places)
+    names = [field.split()[0] for field in ROUND.split(", ")]
+    columns = [pa.array([part.tobytes()], pa.binary()) for part in parts]
+    return pa.table([pa.array([home], pa.int64()), *columns], names)
+
+
+def first_round(home: int, doc_ids: list[int | None], texts: pa.Array, min_chars: int) -> pa.Table:
+    """The runs of a batch of documents. Those of one line are settled, as equal lines have equal ids."""
+    ids, parts, n = [], [], 0
+    for doc_id, text in zip(doc_ids, texts):
+        lines, filled = filled_lines(text.as_py())
+        lines = [lines[k].strip() for k in filled]
+        starts, stops, numbers = shortest_runs(lines, min_chars)
+        if doc_id is not None and len(starts):
+            parts.append((starts + n, stops + n, np.full(len(starts), doc_id, np.int64), numbers.astype(np.int32)))
+            ids.extend(map(xxhash.xxh3_128_digest, lines))
+            n += len(lines)
+    parts.append((np.empty(0, np.int64),) * 3 + (np.empty(0, np.int32),))
+    runs = Runs(*map(np.concatenate, zip(*parts)))
+    keys = np.frombuffer(b"".join(ids), np.uint64).reshape(-1, 2)
+    single = runs.stops - runs.starts == 1
+    return _round_row(home, keys, 1, runs[~single], keys[runs[single].starts], runs[single])
+
+
+def _read(row: dict, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(row[name], kind)
+
+
+def _asked(row: dict, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys of a round's row by bucket, their buckets, whether they repeat, and each line's place in them."""
+    keys = _read(row, "keys", np.uint64).reshape(-1, 2)
+    bucket = (keys[:, 0] % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((keys[:, 1], keys[:, 0], bucket))
+    new = np.ones(len(order), bool)
+    new[1:] = (keys[order[1:]] != keys[order[:-1]]).any(axis=1)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return keys[order[new]], bucket[order[new]], np.bincount(place, minlength=new.sum()) > 1, place
+
+
+def ranks_asked(rounds: DataFrame, buckets: int) -> DataFrame:
+    """Ask for the rank of every different key of each row."""
+
+    def ask(batches):
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                keys, bucket, several, _ = _asked(row, buckets)
+                values, cuts = np.unique(bucket, return_index=True)
+                for value, part in zip(values.tolist(), np.split(np.arange(len(bucket)), cuts[1:])):
+                    rows.append((value, row["home"], keys[part].tobytes(), several[part].tobytes()))
+            columns = list(zip(*rows)) or [[]] * 4
+            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "home", "keys", "several"])
+
+    return rounds.select("home", "keys").mapInArrow(ask, ASKED)
+
+
+def ranks_given(asked: DataFrame, buckets: int) -> DataFrame:
+    """Number the keys that occur more than once; others get rank 0."""
+
+    def give(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(part, np.uint64).reshape(-1, 2) for part in table["keys"].to_pylist()]
+        keys = np.concatenate(parts)
+        several = np.frombuffer(b"".join(table["several"].to_pylist()), bool)
+        order = np.lexsort((keys[:, 1], keys[:, 0]))
+        new = np.ones(len(order), bool)
+        new[1:] = (keys[order[1:]] != keys[order[:-1]]).any(axis=1)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.cumsum(new) - 1
+        tied = np.bincount(place, weights=1 + several) > 1
+        bucket = table["bucket"][0].as_py()
+        ranks = np.where(tied[place], bucket + buckets * (place + 1), 0)
+        cuts = np.cumsum([len(part) for part in parts])[:-1]
+        answers = pa.array([part.tobytes() for part in np.split(ranks, cuts)], pa.binary())
+        return pa.table([table["home"], table["bucket"], answers], ["home", "bucket", "ranks"])
+
+    return asked.groupBy("bucket").applyInArrow(give, RANKED)
+
+
+def next_round(row: dict, ranks: np.ndarray, length: int) -> pa.Table:
+    """Settle the runs of less than twice ``length`` lines, and pair up ranks for the others.
+
+    ``ranks`` has the rank of the ``length`` lines that start at each line. A run with a part that occurs nowhere else
+    is left out, as it can't occur elsewhere either.
+    """
+    ranks = ranks.view(np.uint64)
+    runs = Runs(*(_read(row, name, np.int64) for name in ("starts", "stops", "docs")), _read(row, "places", np.int32))
+    alone = np.concatenate(([0], np.cumsum(ranks == 0)))
+    runs = runs[alone[runs.stops - length + 1] == alone[runs.starts]]
+    lines = runs.stops - runs.starts
+    settled = lines < 2 * length
+    done, size = runs[settled], lines[settled].astype(np.uint64)
+    done_keys = _pair_keys(ranks[done.starts], ranks[done.stops - length] + size * SPREAD[0])
+    pairs = _pair_keys(ranks[: max(0, len(ranks) - length)], ranks[length:])
+    return _round_row(row["home"], pairs, 2 * length, runs[~settled], done_keys, done)
+
+
+def doubled(rounds: DataFrame, length: int, buckets: int) -> DataFrame:
+    """One round of prefix doubling: from ranks of ``length`` lines to keys for those of twice as many."""
+
+    def take(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        (row,) = rows.to_pylist()
+        _, _, _, place = _asked(row, buckets)
+        given = answers.sort_by("bucket")["ranks"].to_pylist()
+        return next_round(row, np.frombuffer(b"".join(given), np.int64)[place], length)
+
+    answers = ranks_given(ranks_asked(rounds, buckets), buckets)
+    return rounds.groupBy("home").cogroup(answers.groupBy("home")).applyInArrow(take, ROUND)
+
+
+def settled_runs(texts: DataFrame, min_chars: int, buckets: int) -> DataFrame:
+    """Keys of the shortest runs with ``min_chars``, equal for equal runs, as packed positions; lone runs may be missing."""
+
+    def start(batches):
+        for n, batch in enumerate(batches):
+            home = (TaskContext.get().partitionId() << 32) + n
+            yield from first_round(home, batch["doc_id"].to_pylist(), batch["text"], min_chars).to_batches()
+
+    def pack(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = _read(row, "done_keys", np.uint64).reshape(-1, 2)
+                positions = keys, _read(row, "done_docs", np.int64), _read(row, "done_places", np.int32)
+                yield from packed(positions, True, buckets).to_batches()
+
+    rounds = stored(texts.mapInArrow(start, ROUND), "line-ranks")
+    found, length = rounds, 1
+    while not (tied := rounds.filter(F.octet_length("starts") > 0)).isEmpty():
+        rounds = stored(doubled(tied, length, buckets), "line-ranks")
+        found, length = found.unionByName(rounds), 2 * length
+    return found.select("done_keys", "done_docs", "done_places").mapInArrow(pack, PACKED)
+
+
+def is_sentence(line: str) -> bool:
+    """Whether a line without white space around it has several words and ends like a sentence."""
+    return line.endswith(SENTENCE_ENDS) and len(line.split()) >= MIN_WORDS
 
 
 def short_lines(lines: list[str], min_chars: int) -> dict[str, int]:
-    """The different lines below ``min_chars``, with the place of their first copy."""
+    """The different sentences below ``min_chars``, with the place of their first copy."""
     found: dict[str, int] = {}
     for n, line in enumerate(lines):
-        if len(line) < min_chars:
+        if len(line) < min_chars and is_sentence(line):
             found.setdefault(line, n)
     return found
 
@@ -97,7 +251,7 @@ def short_lines(lines: list[str], min_chars: int) -> dict[str, int]:
 def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS) -> DataFrame:
     """Delete runs of lines that occur earlier, where a run has at least ``min_chars`` characters.
 
-    Shorter lines that occur earlier are deleted where ``min_docs`` documents have them.
+    Shorter lines that occur earlier are deleted where they are sentences that ``min_docs`` documents have.
 
     ``docs`` needs ``doc_id`` and ``text``. Earlier means a smaller ``doc_id``, or an earlier line of
     the same document. Lines are compared without the white space around them; blank lines are passed
@@ -111,19 +265,6 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs
     buckets = bucket_count(docs)
     rows = bucketed(docs.select("doc_id", "text", rest.cast(kind).alias("rest")), buckets)
 
-    def names(batches):
-        for batch in batches:
-            keys, owners, places = [np.empty((0, 2), np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                lines, filled = filled_lines(text.as_py())
-                lines = [lines[n].strip() for n in filled]
-                starts, stops, numbers = shortest_runs(lines, min_chars)
-                if doc_id is not None and len(starts):
-                    keys.append(run_names(lines, starts, stops))
-                    owners.append(np.full(len(starts), doc_id, np.int64))
-                    places.append(numbers.astype(np.int32))
-            yield from packed(tuple(map(np.concatenate, (keys, owners, places))), True, buckets).to_batches()
-
     def short_names(batches):
         for batch in batches:
             texts, owners, places = [], [], []
@@ -139,7 +280,7 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs
             yield from common_positions(positions, min_docs, buckets).to_batches()
 
     texts_only = rows.select("doc_id", "text")
-    marks = marked_positions(texts_only.mapInArrow(names, PACKED), True, buckets).unionByName(
+    marks = marked_positions(settled_runs(texts_only, min_chars, buckets), True, buckets).unionByName(
         common_marks(texts_only.mapInArrow(short_names, PACKED), min_docs, buckets)
     )
 
