@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabula.operators import matrix as M
+from tabula.operators.eigen import leading_eigenvectors
 from tabula.plans.tables import table
 from tabula.session import cut_lineage, fresh_dir
 
@@ -83,13 +84,22 @@ def multiply_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _answered(spark, tables_dir, _requests(spark, tables_dir), dense=False)
 
 
-def matrix_power(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``M**4`` of every matrix that some request multiplies by itself as A·B."""
-    r = _requests(spark, tables_dir)
+def _squared_cells(spark: SparkSession, d: str) -> DataFrame:
+    """Cells of every matrix that some request multiplies by itself as A·B."""
+    r = _requests(spark, d)
     squared = r.filter((F.col("left_matrix") == F.col("right_matrix")) & ~F.col("right_transposed"))
     mats = squared.select(F.col("left_matrix").alias("matrix_id")).distinct()
-    cells = cut_lineage(M.read_matrix(_lines(spark, tables_dir).join(mats, "matrix_id", "left_semi")))
-    return M.power(cells, 4)
+    return cut_lineage(M.read_matrix(_lines(spark, d).join(mats, "matrix_id", "left_semi")))
+
+
+def matrix_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``M**4`` of every matrix that some request multiplies by itself as A·B."""
+    return M.power(_squared_cells(spark, tables_dir), 4)
+
+
+def leading_eigenvector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leading eigenvalue and eigenvector of every matrix that some request multiplies by itself as A·B."""
+    return leading_eigenvectors(_squared_cells(spark, tables_dir))
 
 
 def operand_status(lines: DataFrame) -> DataFrame:
