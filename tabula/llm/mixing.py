@@ -1,13 +1,14 @@
 """Mixing documents so that every domain reaches its share of the tokens.
 
 A naive Bayes classifier, counted from a table of labelled documents, gives each document a probability
-for every domain. Projected gradient descent then looks for a rate for each document, never negative,
+for every domain, by the look of its text and by its words. Projected gradient descent then looks for a rate for each document, never negative,
 with which the domains' expected token totals come closest to their targets. Each step is one
 aggregation over the documents; a document's rate follows from its probabilities and the steps so far.
 """
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 from itertools import product
 
@@ -24,6 +25,12 @@ MAX_STEPS = 60
 TOLERANCE = 1e-4
 #: A document gets a domain's probability from this many of its features at full weight; they overlap in what they say.
 SOFTNESS = 0.7
+#: Words are told apart by a hash of this many values.
+WORD_CLASSES = 1 << 13
+#: Labelled documents at most from which the words of domains are learned, chosen by a hash of their id.
+FIT_ROWS = 8000
+#: Documents by which a word's share in a domain is drawn towards its share in all of them.
+PRIOR_DOCS = 5.0
 
 
 def shape_features(text: Column) -> list[Column]:
@@ -40,6 +47,50 @@ def shape_features(text: Column) -> list[Column]:
     return [*bins, F.least(F.floor(F.log2(size)), F.lit(BINS)).cast("int")]
 
 
+def word_classes(text: Column) -> Column:
+    """A number below :data:`WORD_CLASSES` for each word between white space."""
+    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(F.lower(w)), F.lit(WORD_CLASSES)).cast("int"))
+
+
+def _teaches_words(doc_id: Column) -> Column:
+    """Half of the labelled documents teach the words of domains, the others how far to trust these."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(2)) == 0
+
+
+def word_leanings(docs: DataFrame, labels: DataFrame, domains: list[str]) -> list[list[float]]:
+    """For each domain after the first, how far each class of words leans to it rather than to the first.
+
+    Both are log ratios of the share of documents with such a word to that in all domains. Unknown words lean nowhere.
+    """
+    chosen = labels.filter(_teaches_words(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(FIT_ROWS)
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    text = F.coalesce("text", F.lit(""))
+    # The class after the last stands for the document itself.
+    classes = F.array_append(F.array_distinct(word_classes(text)), F.lit(WORD_CLASSES))
+    counted = known.select("domain", F.explode(classes).alias("word")).groupBy("domain", "word").count()
+    counts = np.zeros((len(domains), WORD_CLASSES + 1))
+    for r in counted.collect():
+        counts[domains.index(r.domain), r.word] = r["count"]
+    sizes, together = counts[:, -1:], counts.sum(axis=0)
+    usual = np.where(together > 0, together, 1) / max(together[-1], 1)
+    shares = (counts + PRIOR_DOCS * usual) / (sizes + PRIOR_DOCS)
+    logs = np.where(together > 0, np.log(shares / usual), 0.0)[:, :-1]
+    return (logs[1:] - logs[0]).round(4).tolist()
+
+
+def word_features(text: Column, leanings: list[list[float]]) -> list[Column]:
+    """Bins from 0 to ``BINS`` of the average leaning of a text's words, finest near none."""
+    bins = []
+    for leaning in leanings:
+        table = F.split(F.lit(",".join(map(str, leaning))), ",").cast("array<double>")
+        classes = word_classes(text)
+        total = F.aggregate(classes, F.lit(0.0), lambda so_far, word: so_far + F.get(table, word))
+        average = total / F.greatest(F.size(classes), F.lit(1))
+        bins.append(F.floor((1 + F.tanh(2 * average)) * (BINS / 2)).cast("int"))
+    return bins
+
+
 def _total(columns: list[Column]) -> Column:
     return reduce(Column.__add__, columns)
 
@@ -51,18 +102,24 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) ->
     """
     text = F.coalesce("text", F.lit(""))
     n_words = F.size(F.filter(F.split(text, r"\s+"), lambda w: w != ""))
-    looks = cut_lineage(docs.select("doc_id", n_words.cast("long").alias("tokens"), F.array(*shape_features(text)).alias("looks")))
-    labelled = looks.join(labels.filter(F.col("domain").isin(domains)).select("doc_id", "domain"), "doc_id")
-    counted = labelled.select("domain", F.posexplode("looks").alias("feature", "bin")).groupBy("domain", "feature", "bin").count()
+    labels = labels.filter(F.col("domain").isin(domains)).select("doc_id", "domain")
+    shapes = shape_features(text)
+    features = [*shapes, *word_features(text, word_leanings(docs, labels, domains))]
+    looks = cut_lineage(docs.select("doc_id", n_words.cast("long").alias("tokens"), F.array(*features).alias("looks")))
+    labelled = looks.join(labels, "doc_id").select("doc_id", "domain", F.posexplode("looks").alias("feature", "bin"))
+    fair = (F.col("feature") < len(shapes)) | ~_teaches_words(F.col("doc_id"))
+    counted = labelled.filter(fair).groupBy("domain", "feature", "bin").count()
     counts = {(r.domain, r.feature, r.bin): r["count"] for r in counted.collect()}
-    n_features = len(shape_features(text))
-    seen = {d: sum(n for (own, feature, _), n in counts.items() if own == d and not feature) for d in domains}
+    seen = {(d, f): 0 for d in domains for f in range(len(features))}
+    for (domain, feature, _), n in counts.items():
+        seen[domain, feature] += n
+    n_labelled = sum(seen[d, 0] for d in domains)
 
     def likelihood(domain: str) -> Column:
-        prior = F.log(F.lit((seen[domain] + 1.0) / (sum(seen.values()) + len(domains))))
+        prior = F.log(F.lit((seen[domain, 0] + 1.0) / (n_labelled + len(domains))))
         parts = []
-        for feature in range(n_features):
-            shares = [(counts.get((domain, feature, b), 0) + 0.5) / (seen[domain] + 0.5 * (BINS + 1)) for b in range(BINS + 1)]
+        for feature in range(len(features)):
+            shares = [(counts.get((domain, feature, b), 0) + 0.5) / (seen[domain, feature] + 0.5 * (BINS + 1)) for b in range(BINS + 1)]
             logs = F.array(*[F.log(F.lit(share)) for share in shares])
             parts.append(F.get(logs, F.get("looks", F.lit(feature))))
         return prior + SOFTNESS * _total(parts)
@@ -78,7 +135,8 @@ def fitted_rates(rows: DataFrame, targets: list[float], max_steps: int = MAX_STE
     """The rate of a row with ``tokens`` and ``posterior`` at which domain totals come closest to ``targets``.
 
     Starts from a rate of 1. Distances are measured by the inverse of how domains overlap in documents,
-    for which a step of 1 is right: where no rate reaches 0, the first step arrives.
+    for which a step of 1 is right: where no rate reaches 0, the first step arrives. Warns if the targets are still
+    missed after ``max_steps``, as they are where a domain has no documents.
     """
     n = len(targets)
     at = [F.get("posterior", F.lit(k)) for k in range(n)]
@@ -91,10 +149,13 @@ def fitted_rates(rows: DataFrame, targets: list[float], max_steps: int = MAX_STE
 
     steps: list[list[float]] = []
     rate = F.lit(1.0)
-    for _ in range(max_steps):
+    while True:
         missed = np.subtract(totals(rate), targets)
         if np.abs(missed).max() <= tolerance * sum(targets):
             break
+        if len(steps) == max_steps:
+            warnings.warn(f"domains miss their target token totals by {missed.round(1).tolist()}", stacklevel=2)
+            break
         steps.append((inverse @ missed).tolist())
         taken = F.array(*[F.array(*map(F.lit, step)) for step in steps])
         rate = F.aggregate(
@@ -143,8 +204,8 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resampled(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, whole: str | None = "high") -> DataFrame:
     """``docs`` with each row repeated as often as :func:`mixed` says; rows without an id stay once each."""
-    copies = mixed(docs, labels, targets, whole).groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    repeated = docs.join(copies.filter("mix_copies > 0").hint("shuffle_hash"), "doc_id")
-    again = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_copy")
-    known = repeated.select(*[F.col(f"`{c}`") for c in docs.columns], again).drop("mix_copy")
-    return known.unionByName(docs.filter(F.col("doc_id").isNull()))
+    copies = mixed(docs, labels, targets, whole).groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    repeated = rows.join(copies.filter("copies > 0").hint("shuffle_hash"), "doc_id")
+    again = repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return again.select("row.*").unionByName(docs.filter(F.col("doc_id").isNull()))

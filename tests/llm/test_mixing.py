@@ -32,6 +32,32 @@ def test_totals_meet_targets(labelled, targets, whole):
         assert got.filter("domain = 'high' AND copies = 0").count() == 0
 
 
+def test_domains_that_differ_only_in_words(spark):
+    rng = random.Random(2)
+    shared = [f"{a}{b}" for a in "bdfgk" for b in ("ona", "ilu", "era", "omi")]
+    topics = {"sea": "wave sail reef tide crab".split(), "law": "writ oath jury plea deed".split(), "sky": "moon star dusk haze gale".split()}
+    names = list(topics)
+    rows = [(i, " ".join(rng.choices(shared + topics[names[i % 3]], k=60)), names[i % 3]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    for domains in (names[:2], names):
+        own = docs.filter(F.col("domain").isin(domains))
+        got = mixing.domain_posteriors(own.drop("domain"), own.filter("doc_id < 450").select("doc_id", "domain"), domains)
+        held_out = got.filter("doc_id >= 450").collect()
+        right = [domains[max(range(len(domains)), key=r.posterior.__getitem__)] == names[r.doc_id % 3] for r in held_out]
+        assert sum(right) > 0.9 * len(right)
+
+
+def test_missed_targets_are_told(labelled):
+    with pytest.warns(UserWarning, match="miss their target"):
+        mixing.mixed(labelled, labelled.filter("domain = 'high'").select("doc_id", "domain"), {"high": 0.5, "none": 0.5}, None).count()
+
+
+def test_columns_of_any_name_stay(labelled):
+    docs = labelled.limit(40).withColumn("copies", F.lit(3)).withColumn("row", F.lit("x")).withColumn("a.b", F.lit(1))
+    got = mixing.resampled(docs, labelled.select("doc_id", "domain"))
+    assert got.columns == docs.columns and {(r.copies, r.row) for r in got.collect()} == {(3, "x")}
+
+
 def test_odd_rows(labelled, odd_docs, odd_rows, no_docs):
     labels = labelled.select("doc_id", "domain")
     assert mixing.mixed(odd_docs, labels).count() == len(odd_rows)
