@@ -79,12 +79,11 @@ def word_leanings(docs: DataFrame, labels: DataFrame, domains: list[str]) -> lis
     return (logs[1:] - logs[0]).round(4).tolist()
 
 
-def word_features(text: Column, leanings: list[list[float]]) -> list[Column]:
+def word_features(classes: Column, leanings: list[list[float]]) -> list[Column]:
     """Bins from 0 to ``BINS`` of the average leaning of a text's words, finest near none."""
     bins = []
     for leaning in leanings:
         table = F.split(F.lit(",".join(map(str, leaning))), ",").cast("array<double>")
-        classes = word_classes(text)
         total = F.aggregate(classes, F.lit(0.0), lambda so_far, word: so_far + F.get(table, word))
         average = total / F.greatest(F.size(classes), F.lit(1))
         bins.append(F.floor((1 + F.tanh(2 * average)) * (BINS / 2)).cast("int"))
@@ -101,11 +100,11 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, domains: list[str]) ->
     ``labels`` needs ``doc_id`` and ``domain``. Without labels all domains are equally likely.
     """
     text = F.coalesce("text", F.lit(""))
-    n_words = F.size(F.filter(F.split(text, r"\s+"), lambda w: w != ""))
     labels = labels.filter(F.col("domain").isin(domains)).select("doc_id", "domain")
     shapes = shape_features(text)
-    features = [*shapes, *word_features(text, word_leanings(docs, labels, domains))]
-    looks = cut_lineage(docs.select("doc_id", n_words.cast("long").alias("tokens"), F.array(*features).alias("looks")))
+    features = [*shapes, *word_features(F.col("classes"), word_leanings(docs, labels, domains))]
+    hashed = docs.select("doc_id", "text", word_classes(text).alias("classes"))
+    looks = cut_lineage(hashed.select("doc_id", F.size("classes").cast("long").alias("tokens"), F.array(*features).alias("looks")))
     labelled = looks.join(labels, "doc_id").select("doc_id", "domain", F.posexplode("looks").alias("feature", "bin"))
     fair = (F.col("feature") < len(shapes)) | ~_teaches_words(F.col("doc_id"))
     counted = labelled.filter(fair).groupBy("domain", "feature", "bin").count()
