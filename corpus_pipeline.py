@@ -7,6 +7,9 @@ Each stage takes the documents that the one before kept and decides on all of th
 * near copies: one document of each group stays
 * mixing: documents are dropped or repeated until 95% of the words are well written
 * packing: what is left fills sequences of 1024 tokens
+
+Documents need the columns ``doc_id``, ``text`` and ``n_chars``; others are carried along. Null and empty texts
+and tables without rows pass through all stages.
 """
 
 from __future__ import annotations
