@@ -162,7 +162,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_secrets(read_table(spark, tables_dir, "documents"), fresh_dir(spark, "secret-ledger"))
     number = {rule[0]: no for no, rule in enumerate(RULES)}
     base = F.filter("spans", lambda s: s.kind_no.isin([number[k] for k in BASE_KINDS]))
-    counts = [
-        F.size(F.filter("spans", lambda s, n=number[k]: s.kind_no == n)).cast("long").alias(f"n_{k}") for k in BASE_KINDS
-    ]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind_no == number[kind])).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(rendered(base), 256).alias("base_sha256"), rendered(F.col("spans")).alias("spans"))
