@@ -23,6 +23,11 @@ CANDIDATE_LIMIT = 2 * HEAVY_HITTER_SHARE
 SKETCH_ITEMS = 20000
 # log2 of the register count of the distinct-count sketch: about 0.8% relative standard error.
 DISTINCT_LG_K = 14
+# Lines whose words one task counts, and the largest stretch of stored lines of which a group's stay together in it.
+TASK_LINES = 250_000
+SHARE_LINES = 20_000
+# Counts of (group, word) that one task scores.
+TASK_COUNTS = 1_000_000
 
 
 def tokenize(lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -58,13 +63,30 @@ def merge_counts(*partials: DataFrame) -> DataFrame:
     return stacked.groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
+def in_shares(lines: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
+    """``lines`` with the share ``_share`` each belongs to, dealt over tasks, and the number of tasks.
+
+    Stored tables are read in pieces of any size, and the distinct words of a large one don't fit a
+    task's memory. Lines with the same ``keys`` stay together, so that their words are counted before they
+    are sent on; a group with very many lines is split where :data:`SHARE_LINES` of the table end.
+    """
+    n_lines = lines.count()
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(n_lines // TASK_LINES, min(n_lines // SHARE_LINES, cores)) + 1
+    share = F.xxhash64(*keys, F.floor(F.monotonically_increasing_id() / SHARE_LINES))
+    return lines.withColumn("_share", share).repartition(tasks, "_share"), tasks
+
+
+def summed(found: DataFrame, keys: list[str], tasks: int, **counts: Column) -> DataFrame:
+    """``(*keys, *counts)``: counts of the rows of each group, within every ``_share`` first and then over ``tasks``."""
+    within = found.groupBy("_share", *keys).agg(*[count.alias(name) for name, count in counts.items()])
+    return within.repartition(tasks, *keys).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+
+
 def word_count_by(lines: DataFrame, keys: list[str], text_col: str = "line") -> DataFrame:
     """``(*keys, word, cnt)``: token counts per group of ``keys``."""
-    return (
-        words(lines, text_col, keep=tuple(keys))
-        .groupBy(*keys, "word")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    lines, tasks = in_shares(lines, keys)
+    return summed(words(lines, text_col, keep=("_share", *keys)), [*keys, "word"], tasks, cnt=F.count(F.lit(1)))
 
 
 def with_source(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -113,14 +135,14 @@ def corpus_totals(lines: DataFrame, text_col: str = "line") -> DataFrame:
 def file_token_stats(lines: DataFrame, files: DataFrame, text_col: str = "line") -> DataFrame:
     """Per file of ``files``: ``lines``, ``tokens`` and ``distinct_words``; zeros for empty files.
 
-    The distinct count is planned as an aggregate on ``(file_path, word)`` followed by one on
-    ``file_path``, so a file holding a large share of all lines is spread over many tasks.
+    Words are counted per ``(file_path, word)`` and then per ``file_path``, so a file holding a large
+    share of all lines is spread over many tasks.
     """
-    t = lines.select("file_path", F.posexplode_outer(tokens(text_col)).alias("pos", "word"))
-    stats = t.groupBy("file_path").agg(
-        F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("lines"),
-        F.count("word").alias("tokens"),
-        F.count_distinct("word").alias("distinct_words"),
+    lines, tasks = in_shares(lines, ["file_path"])
+    t = lines.select("_share", "file_path", F.posexplode_outer(tokens(text_col)).alias("pos", "word"))
+    starts = F.count_if(F.col("pos").isNull() | (F.col("pos") == 0))
+    stats = summed(t, ["file_path", "word"], tasks, lines=starts, tokens=F.count("word")).groupBy("file_path").agg(
+        F.sum("lines").alias("lines"), F.sum("tokens").alias("tokens"), F.count_distinct("word").alias("distinct_words")
     )
     return files.select("file_path").join(stats, "file_path", "left").select(
         "file_path",
@@ -219,14 +241,14 @@ def approx_top_words(lines: DataFrame, text_col: str = "line") -> DataFrame:
     )
 
 
-def neighbours(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """``(first, second)``: every token with the one after it on the same line."""
+def neighbours(lines: DataFrame, text_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ``keep`` columns, ``first`` and ``second``: every token with the one after it on the same line."""
     # Exploding an array of one token array makes the tokens a column, so each line is split once.
-    found = lines.select(F.explode(F.array(tokens(text_col))).alias("t")).filter(F.size("t") > 1)
+    found = lines.select(*keep, F.explode(F.array(tokens(text_col))).alias("t")).filter(F.size("t") > 1)
     following = F.arrays_zip(
         F.slice("t", F.lit(1), F.size("t") - 1).alias("first"), F.slice("t", F.lit(2), F.size("t") - 1).alias("second")
     )
-    return found.select(F.inline(following).alias("first", "second"))
+    return found.select(*keep, F.inline(following).alias("first", "second"))
 
 
 def phrases(lines: DataFrame, min_count: int = 5, min_lift: int = 10, text_col: str = "line") -> DataFrame:
@@ -236,7 +258,9 @@ def phrases(lines: DataFrame, min_count: int = 5, min_lift: int = 10, text_col:
     Pairs need ``min_count`` occurrences and a lift of ``min_lift``, which is decided in whole numbers.
     Rare pairs leave before both joins, but count for the frequencies of their tokens.
     """
-    pairs = cut_lineage(neighbours(lines, text_col).groupBy("first", "second").agg(F.count(F.lit(1)).alias("cnt")))
+    lines, tasks = in_shares(lines, [])
+    found = neighbours(lines, text_col, keep=("_share",))
+    pairs = cut_lineage(summed(found, ["first", "second"], tasks, cnt=F.count(F.lit(1))))
     total = pairs.agg(F.sum("cnt")).first()[0] or 0
     starts = pairs.groupBy("first").agg(F.sum("cnt").alias("starts"))
     ends = pairs.groupBy("second").agg(F.sum("cnt").alias("ends"))
@@ -252,12 +276,14 @@ def keywords(lines: DataFrame, group: str = "file_path", top: int = 10, text_col
 
     ``score`` is the word's count in the group times the logarithm of the share of groups that have it,
     turned over and rounded to 6 decimals; words of all groups are left out. Of equal scores the word whose
-    bytes come first wins.
+    bytes come first wins. A group has one row per distinct word when it is ranked, however long its text is.
     """
     counts = cut_lineage(word_count_by(lines, [group], text_col))
     n_groups = counts.select(group).distinct().count()
+    tasks = counts.count() // TASK_COUNTS + 1
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).filter(F.col("files") < n_groups)
     score = F.round(F.col("cnt") * F.log(F.lit(float(n_groups)) / F.col("files")), 6)
     best = Window.partitionBy(group).orderBy(F.desc("score"), "word")
-    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    scored = counts.repartition(tasks, "word").join(spread, "word").withColumn("score", score).repartition(tasks, group)
+    ranked = scored.withColumn("rank", F.row_number().over(best))
     return ranked.filter(F.col("rank") <= top).select(group, "rank", "word", F.col("cnt").alias("tf"), "files", "score")

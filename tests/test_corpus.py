@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +77,19 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for s, n in exact.items():
         assert abs(got[s] - n) <= 0.05 * n
+
+
+def test_no_task_counts_the_words_of_a_whole_table(spark, monkeypatch):
+    monkeypatch.setattr(T, "TASK_LINES", 100)
+    monkeypatch.setattr(T, "SHARE_LINES", 20)
+    rows = [("hot" if i % 2 else f"f{i // 50}", f"w{i} w{i % 7} all") for i in range(4000)] + [("hot", None), ("empty", " ")]
+    lines = spark.createDataFrame(rows, "file_path string, line string").coalesce(1)
+    dealt, tasks = T.in_shares(lines, ["file_path"])
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert tasks == 41 and sum(sizes) == len(rows) and max(sizes) < 400
+    expected = Counter((file_path, word) for file_path, line in rows for word in (line or "").split())
+    got = {(r.file_path, r.word): r.cnt for r in T.word_count_by(lines, ["file_path"]).collect()}
+    assert got == expected
+    stats = T.file_token_stats(lines, lines.select("file_path").distinct()).collect()
+    distinct = sum(file_path == "hot" for file_path, _ in expected)
+    assert {tuple(r) for r in stats} >= {("hot", 2001, 6000, distinct), ("empty", 1, 0, 0)}
