@@ -72,7 +72,7 @@ def in_shares(lines: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
     """
     n_lines = lines.count()
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    tasks = max(n_lines // TASK_LINES, min(n_lines // SHARE_LINES, cores)) + 1
+    tasks = max(n_lines // TASK_LINES, min(n_lines // SHARE_LINES, cores), 1) + 1
     share = F.xxhash64(*keys, F.floor(F.monotonically_increasing_id() / SHARE_LINES))
     return lines.withColumn("_share", share).repartition(tasks, "_share"), tasks
 
