@@ -24,8 +24,8 @@ SKETCH_ITEMS = 20000
 # log2 of the register count of the distinct-count sketch: about 0.8% relative standard error.
 DISTINCT_LG_K = 14
 # Lines whose words one task counts, and the largest stretch of stored lines of which a group's stay together in it.
-TASK_LINES = 250_000
-SHARE_LINES = 20_000
+TASK_LINES = 60_000
+SHARE_LINES = 5_000
 # Counts of (group, word) that one task scores.
 TASK_COUNTS = 1_000_000
 
@@ -142,7 +142,7 @@ def file_token_stats(lines: DataFrame, files: DataFrame, text_col: str = "line")
     t = lines.select("_share", "file_path", F.posexplode_outer(tokens(text_col)).alias("pos", "word"))
     starts = F.count_if(F.col("pos").isNull() | (F.col("pos") == 0))
     stats = summed(t, ["file_path", "word"], tasks, lines=starts, tokens=F.count("word")).groupBy("file_path").agg(
-        F.sum("lines").alias("lines"), F.sum("tokens").alias("tokens"), F.count_distinct("word").alias("distinct_words")
+        F.sum("lines").alias("lines"), F.sum("tokens").alias("tokens"), F.count("word").alias("distinct_words")
     )
     return files.select("file_path").join(stats, "file_path", "left").select(
         "file_path",

@@ -93,3 +93,9 @@ def test_no_task_counts_the_words_of_a_whole_table(spark, monkeypatch):
     stats = T.file_token_stats(lines, lines.select("file_path").distinct()).collect()
     distinct = sum(file_path == "hot" for file_path, _ in expected)
     assert {tuple(r) for r in stats} >= {("hot", 2001, 6000, distinct), ("empty", 1, 0, 0)}
+
+
+def test_tasks_of_a_large_table_count_a_bounded_number_of_lines(spark):
+    dealt, _ = T.in_shares(spark.range(3_000_000), [])
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 200_000
