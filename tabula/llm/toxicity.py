@@ -9,21 +9,24 @@ words for groups carry little weight of their own.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabula.llm.common import read_table
+from tabula.llm.common import map_batches, read_table
 
 BITS = 18
 FIT_ROWS = 8000
 THRESHOLD = 0.3
 EDGES = b".,!?;:%&$*#\"'()[]"
 CACHED_WORDS = 300_000
+#: Features that are summed at a time, since sums need wide copies of them.
+PIECE = 500_000
 
 #: Words that stand for each other when a text is swapped; the last of each line is neutral.
 IDENTITY_TERMS = (
@@ -58,8 +61,17 @@ def words_of(text: str) -> set[bytes]:
     return {word.strip(EDGES) for word in set(text.lower().encode().split())} - {b""}
 
 
-def _features(words: set[bytes]) -> list[int]:
-    return sorted({f for word in words for f in word_features(word)})
+def _features(words: set[bytes]) -> np.ndarray:
+    return np.array(sorted({f for word in words for f in word_features(word)}), np.int32)
+
+
+def _sums(places: np.ndarray, values: Callable[[slice], np.ndarray | None], size: int) -> np.ndarray:
+    """The sum of the values at each of ``size`` places; without values, how often it occurs."""
+    found = np.zeros(size)
+    for start in range(0, len(places), PIECE):
+        part = slice(start, start + PIECE)
+        found += np.bincount(places[part], values(part), size)
+    return found
 
 
 @dataclass
@@ -85,48 +97,48 @@ class Model:
 
 
 def fit(
-    rows: list[np.ndarray],
+    index: np.ndarray,
+    lengths: np.ndarray,
     toxic: np.ndarray,
-    swapped: list[tuple[int, np.ndarray]],
+    changes: list[tuple[np.ndarray, np.ndarray]],
     fairness: float = 10.0,
     decay: float = 1e-3,
     steps: int = 100,
 ) -> Model:
-    """Fit the classifier to feature lists; ``swapped`` pairs a row's number with its copy's features.
+    """Fit the classifier to the features of all rows, one row's ``lengths`` after another in ``index``.
 
-    Each feature is scaled by the evidence that it tells the classes apart, so rare words that mean
-    nothing stay at zero. ``fairness`` weighs the mean squared change of the score under a swap.
+    ``changes`` has the features that each swap adds to a row and those it takes away. Each feature is scaled by
+    the evidence that it tells the classes apart, so rare words that mean nothing stay at zero. ``fairness`` weighs
+    the mean squared change of the score under a swap.
     """
-    n, size = len(rows), 1 << BITS
+    n, size = len(lengths), 1 << BITS
     positive = float(toxic.sum())
     if not 0 < positive < n:
         share = min(max(positive / n, 1e-6), 1 - 1e-6) if n else 1e-6
         return Model(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
-    index = np.concatenate(rows).astype(np.int64)
-    doc = np.repeat(np.arange(n), [len(r) for r in rows])
-    in_toxic = np.bincount(index, toxic[doc], size)
-    seen = np.bincount(index, minlength=size)
+    doc = np.repeat(np.arange(n, dtype=np.int32), lengths)
+    in_toxic = _sums(index, lambda part: toxic[doc[part]], size)
+    seen = _sums(index, lambda part: None, size)
     in_clean = seen - in_toxic
     odds = np.log((in_toxic + 0.5) / (positive + 1)) - np.log((in_clean + 0.5) / (n - positive + 1))
     scale = np.clip(np.abs(odds) / np.sqrt(1 / (in_toxic + 0.5) + 1 / (in_clean + 0.5)) - 1.5, 0, 6)
     scale[seen < 2] = 0
-    used = scale[index] > 0
+    used = (scale > 0)[index]
     index, doc = index[used], doc[used]
-    value = scale[index]
 
     # A swap's effect on the score: the features it adds count once, those it takes away minus once.
-    changes = [(k, np.setdiff1d(new, rows[i]), np.setdiff1d(rows[i], new)) for k, (i, new) in enumerate(swapped)]
-    change_index = np.concatenate([np.concatenate((a, b)) for _, a, b in changes]).astype(np.int64) if changes else index[:0]
-    change_row = np.repeat([k for k, *_ in changes], [len(a) + len(b) for _, a, b in changes]).astype(np.int64)
-    sign = np.concatenate([np.repeat((1.0, -1.0), (len(a), len(b))) for _, a, b in changes]) if changes else value[:0]
+    change_index = np.concatenate([part for change in changes for part in change]) if changes else index[:0]
+    change_row = np.repeat(np.arange(len(changes)), [len(a) + len(b) for a, b in changes])
+    sign = np.concatenate([np.repeat((1.0, -1.0), (len(a), len(b))) for a, b in changes]) if changes else np.empty(0)
     change_value = sign * scale[change_index]
 
     weights, first, second = np.zeros(size), np.zeros(size), np.zeros(size)
     bias = np.log(positive / (n - positive))
     for step in range(1, steps + 1):
-        logit = np.bincount(doc, weights[index] * value, n) + bias
+        scaled = weights * scale
+        logit = _sums(doc, lambda part: scaled[index[part]], n) + bias
         error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) / n
-        slope = np.bincount(index, error[doc] * value, size) + decay * weights
+        slope = _sums(index, lambda part: error[doc[part]], size) * scale + decay * weights
         if changes:
             moved = np.bincount(change_row, weights[change_index] * change_value, len(changes)) / len(changes)
             slope += 2 * fairness * np.bincount(change_index, moved[change_row] * change_value, size)
@@ -156,26 +168,26 @@ def train(
     )
     swaps = _swaps(identity_terms)
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words = [words_of(text or "") for text in batch["text"]]
-            copies = [
-                [_features({swap.get(w, w) for w in own}) for swap in swaps] if not own.isdisjoint(swaps[0]) else []
-                for own in words
-            ]
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "own": [_features(w) for w in words], "copies": copies}
-            )
-
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .mapInPandas(features, "doc_id long, toxic double, own array<int>, copies array<array<int>>")
-        .toPandas()
-        .sort_values(["doc_id", "toxic"], ignore_index=True)
+    def features(batch: pa.RecordBatch) -> dict:
+        words = [words_of(text.as_py() or "") for text in batch["text"]]
+        every = [_features(own) for own in words]
+        changes = []
+        for own, found in zip(words, every):
+            copies = [_features({swap.get(w, w) for w in own}) for swap in swaps] if not own.isdisjoint(swaps[0]) else []
+            changes.append([{"added": np.setdiff1d(new, found), "gone": np.setdiff1d(found, new)} for new in copies])
+        return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "own": every, "changes": changes}
+
+    found = map_batches(
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
+        "doc_id long, toxic double, own array<int>, changes array<struct<added: array<int>, gone: array<int>>>",
+        features,
     )
-    swapped = [(i, np.asarray(copy, np.int64)) for i, copies in enumerate(sample["copies"]) for copy in copies]
-    return fit([np.asarray(own, np.int64) for own in sample["own"]], sample["toxic"].to_numpy(float), swapped, fairness)
+    # Arrow's columns stay as they are: lists of Python numbers or arrays would take several times their memory.
+    sample = found.toArrow().sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
+    own, changes = sample["own"].combine_chunks(), sample["changes"].combine_chunks().flatten()
+    added, gone = ([row.values.to_numpy() for row in changes.field(name)] for name in ("added", "gone"))
+    lengths = own.value_lengths().to_numpy()
+    return fit(own.flatten().to_numpy(), lengths, sample["toxic"].to_numpy(), list(zip(added, gone)), fairness)
 
 
 def toxicity_score(model: Model, spark: SparkSession, text: str = "text") -> Column:

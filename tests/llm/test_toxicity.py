@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -55,6 +56,17 @@ def test_sample_bound_and_missing_labels(spark, labelled, no_docs):
     assert no_docs.select(toxicity.toxicity_score(small, spark)).collect() == []
 
 
+def test_long_texts_are_learned_in_little_memory(spark):
+    # Made-up words: 4000 different ones in each of 300 texts, about three million features.
+    words = "concat_ws(' ', transform(sequence(1, 4000), i -> hex(hash(id, i)))) AS text"
+    docs = spark.range(300).selectExpr("id AS doc_id", words, "int(id % 3 = 0) AS toxic")
+    tracemalloc.start()
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.weights.any() and peak < 110e6, peak
+
+
 def test_odd_rows_have_scores(spark, labelled, odd_docs, odd_rows):
     model = toxicity.train(*labelled)
     kept = odd_docs.filter(toxicity.toxicity_score(model, spark) < toxicity.THRESHOLD)
